@@ -109,19 +109,19 @@ def share_of_total(df: DataFrame, count: str = COUNT, name: str = "share") -> Da
 def array_terms(df: DataFrame, array_col: str | Column, n: int) -> DataFrame:
     """Terms of a multi-valued field; a row counts once per distinct value.
 
-    Remainder: rows that have values but none in the top n.
+    Remainder: rows that have values but none in the top n.  The top n
+    values (at most n, by construction) are read back and tested inside each
+    row, so the remainder is one more pass without regrouping rows.
     """
-    row_id = F.monotonically_increasing_id()
-    with_id = df.select(row_id.alias("_row"), F.array_distinct(_c(array_col)).alias("_vals"))
-    elems = with_id.select("_row", F.explode("_vals").alias("_v")).where(F.col("_v").isNotNull())
-    counts = elems.groupBy(F.col("_v").alias(VALUE)).agg(F.count(F.lit(1)).alias(COUNT))
+    vals = F.filter(F.array_distinct(_c(array_col)), lambda v: v.isNotNull())
+    rows = df.select(vals.alias("_vals"))
+    counts = rows.select(F.explode("_vals").alias(VALUE)).groupBy(VALUE).agg(F.count(F.lit(1)).alias(COUNT))
     top = top_of(counts, n)
     kept = top.select(VALUE, F.lit(False).alias(IS_OTHER), COUNT)
-    topv = F.broadcast(top.select(F.col(VALUE).alias("_v"), F.lit(True).alias("_top")))
-    flagged = elems.join(topv, "_v", "left")
-    per_row = flagged.groupBy("_row").agg(F.max(F.coalesce(F.col("_top"), F.lit(False))).alias("_any_top"))
+    chosen = [r[VALUE] for r in top.select(VALUE).collect()]
+    in_top = F.exists("_vals", lambda v: v.isin(chosen)) if chosen else F.lit(False)
     rest = (
-        per_row.agg(F.count_if(~F.col("_any_top")).alias(COUNT))
+        rows.agg(F.count_if((F.size("_vals") > 0) & ~in_top).alias(COUNT))
         .where(F.col(COUNT) > 0)
         .select(F.lit(None).cast("string").alias(VALUE), F.lit(True).alias(IS_OTHER), COUNT)
     )

@@ -197,3 +197,29 @@ def unwrap_with_op(decoded: DataFrame) -> DataFrame:
 
 def table_spec(name: str) -> SourceTable:
     return TABLES[name]
+
+
+def extract_field(decoded: DataFrame, field: str) -> DataFrame:
+    """Replace the row by one member of a struct column (``payload`` then ``after``, say).
+
+    A null or missing member gives a null row; applied to ``after``, a
+    delete event (no ``after``) becomes a tombstone.
+    """
+    from changelens.functions.times import has_path
+
+    value = F.col(field) if has_path(decoded, field) else F.lit(None)
+    return decoded.withColumn("_row", value).withColumn("is_tombstone", F.col("_row").isNull())
+
+
+def nested_field(df: DataFrame, path: str) -> Column:
+    """Dotted-path read; a step missing from the schema gives a null literal."""
+    from changelens.functions.times import has_path
+
+    return F.col(path) if has_path(df, path) else F.lit(None)
+
+
+def apply_chain(df: DataFrame, steps) -> DataFrame:
+    """Run ``DataFrame -> DataFrame`` steps in order (each may work on key or value columns)."""
+    for step in steps:
+        df = df.transform(step)
+    return df

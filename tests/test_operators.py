@@ -117,3 +117,11 @@ def test_dense_histogram_and_running_total(spark):
 def test_auto_width():
     assert A.auto_width(0, 3600, 100) == 60
     assert A.auto_width(0, 100 * 86400, 100) == 604800
+
+
+def test_array_terms_counts_rows_once_per_distinct_value(spark):
+    rows = [(["a", "a", "b"],), (["c"],), (["a", None],), ([],), (None,), (["d", "c"],), (["e"],)]
+    df = spark.createDataFrame(rows, "v array<string>")
+    got = sorted((tuple(r) for r in A.array_terms(df, "v", 2).collect()), key=repr)
+    # a: 2 rows, c: 2 rows; the rows holding only b, d or e without a or c: ["e"] only.
+    assert got == sorted([("a", False, 2), ("c", False, 2), (None, True, 1)], key=repr)
