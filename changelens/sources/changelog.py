@@ -62,10 +62,13 @@ def spread(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        partitions = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
         return records
-    return records.repartition(cores)
+    return records if partitions >= cores else records.repartition(cores)
 
 
 def topic_of(table: str, prefix: str = DEFAULT_PREFIX) -> str:

@@ -125,3 +125,21 @@ def test_array_terms_counts_rows_once_per_distinct_value(spark):
     got = sorted((tuple(r) for r in A.array_terms(df, "v", 2).collect()), key=repr)
     # a: 2 rows, c: 2 rows; the rows holding only b, d or e without a or c: ["e"] only.
     assert got == sorted([("a", False, 2), ("c", False, 2), (None, True, 1)], key=repr)
+
+
+def test_bulk_lines_and_conform_schema(spark):
+    from changelens.operators.state import conform_schema
+    from changelens.sources.sinks import bulk_lines
+    from pyspark.sql import types as T
+
+    actions = spark.createDataFrame(
+        [("index", "rpt.t", "k-1", '{"a":1}'), ("delete", "rpt.t", "k-2", None)],
+        "action string, index_name string, doc_id string, source_json string",
+    )
+    lines = sorted(r.value for r in bulk_lines(actions).collect())
+    assert lines == ['{"delete":{"_index":"rpt.t","_id":"k-2"}}', '{"index":{"_index":"rpt.t","_id":"k-1"}}\n{"a":1}']
+    df = spark.createDataFrame([("1", "x", "extra")], "n string, s string, e string")
+    target = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("s", T.StringType()),
+                           T.StructField("new", T.LongType())])
+    out = conform_schema(df, target, pinned=["n"])
+    assert out.columns == ["n", "s", "new", "e"] and out.first() == (1, "x", None, "extra")
