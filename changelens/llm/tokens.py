@@ -11,8 +11,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words a task remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Words a task remembers; beyond that only those of the texts at hand stay.
+REMEMBERED = 500_000
 #: ASCII punctuation that follows a word as a token run of its own.
 CLOSING = b""".,;:!?%$&*|")(]["""
 
@@ -38,10 +38,12 @@ class WordEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").encode().split() for t in texts]
-        missing = set().union(*split).difference(self._words) if split else set()
-        if missing and len(self._words) + len(missing) > REMEMBERED:
-            self._words, self._parts = {}, {}
-            missing = set().union(*split)
+        present = set().union(*split)
+        missing = present.difference(self._words)
+        if len(self._words) + len(missing) > REMEMBERED:
+            self._words = {w: self._words[w] for w in present - missing}
+        if len(self._parts) > REMEMBERED:
+            self._parts = {}
         self._learn(missing)
         get = self._words.__getitem__
         return [b"".join(map(get, words)) for words in split]
