@@ -18,6 +18,7 @@ pipelines add lookups on small dimension tables (see ``operators.lookups``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,19 +42,31 @@ def current_rows(
     targets: Sequence[str] | None = None,
     prefix: str = DEFAULT_PREFIX,
     time_order: Sequence[str] = DEFAULT_TIME_ORDER,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Typed current rows of ``table`` (and of the other ``targets`` sharing its row type)."""
+    """Typed current rows of ``table`` (and of the other ``targets`` sharing its row type).
+
+    With ``columns`` only those are parsed, sent through the shuffle and
+    returned, besides ``target``; ``timestamp_gen`` brings the times it needs.
+    """
     spec = TABLES[table]
+    if columns is not None:
+        wanted = {*columns, *(time_order if EVENT_TIME in columns else ())}
+        spec = replace(spec, columns=tuple(c for c in spec.columns if c[0] in wanted))
     names = list(targets) if targets else [table]
     topics = {topic_of(n, prefix): n for n in names}
     recs = records.where(F.col("topic").isin(list(topics)))
     decoded = decode(recs, spec)
+    target = F.regexp_replace(F.col("topic"), f"^{prefix}\\.", "") if prefix else F.col("topic")
+    if columns is not None:
+        live = current_changes(decoded, carry=["after"] if spec.columns else []).where(~F.col("deleted"))
+        rows = live.select(*typed_columns(spec), target.alias("target"))
+        return rows.withColumn(EVENT_TIME, select_timestamp(rows, list(time_order))) if EVENT_TIME in columns else rows
     latest = current_changes(
         decoded,
         carry=["partition", "offset", "is_tombstone", "op", "source_ts_ms", "source_table", "source_lsn", "after"],
     )
     live = latest.where(~F.col("deleted"))
-    target = F.regexp_replace(F.col("topic"), f"^{prefix}\\.", "") if prefix else F.col("topic")
     rows = live.select(
         *typed_columns(spec),
         target.alias("target"),
@@ -101,16 +114,17 @@ def pipeline_audit_log(changes: DataFrame) -> DataFrame:
     return current_rows(changes, "audit.app_audit_log", time_order=("log_dtimes", "action_dtimes"))
 
 
-def pipeline_applicant_demographic(changes: DataFrame) -> DataFrame:
+def pipeline_applicant_demographic(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pre-registration applications, live and consumed targets together."""
     return current_rows(
         changes,
         "prereg.applicant_demographic",
         ["prereg.applicant_demographic", "prereg.applicant_demographic_consumed"],
+        columns=columns,
     )
 
 
-def pipeline_applicant_document(changes: DataFrame, doc_types: DataFrame) -> DataFrame:
+def pipeline_applicant_document(changes: DataFrame, doc_types: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Uploaded documents (live and consumed) with ``doc_type_name`` looked up.
 
     Lookup key ``(doc_typ_code, lang_code)``; a null language defaults to
@@ -120,6 +134,7 @@ def pipeline_applicant_document(changes: DataFrame, doc_types: DataFrame) -> Dat
         changes,
         "prereg.applicant_document",
         ["prereg.applicant_document", "prereg.applicant_document_consumed"],
+        columns=columns if columns is None else [*columns, "doc_typ_code", "lang_code"],
     )
     return lookup_with_defaults(
         docs,
@@ -145,12 +160,13 @@ def centre_name_lookup(df: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def pipeline_appointment(changes: DataFrame, centers: DataFrame) -> DataFrame:
+def pipeline_appointment(changes: DataFrame, centers: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Appointments (live and consumed) with ``regcntr_name`` looked up by centre id."""
     appts = current_rows(
         changes,
         "prereg.reg_appointment",
         ["prereg.reg_appointment", "prereg.reg_appointment_consumed"],
+        columns=columns if columns is None else [*columns, "regcntr_id"],
     )
     return centre_name_lookup(appts, centers)
 
@@ -161,20 +177,20 @@ def pipeline_available_slot(changes: DataFrame, centers: DataFrame) -> DataFrame
     return centre_name_lookup(slots, centers)
 
 
-def pipeline_otp_transaction(changes: DataFrame) -> DataFrame:
-    return current_rows(changes, "prereg.otp_transaction")
+def pipeline_otp_transaction(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows(changes, "prereg.otp_transaction", columns=columns)
 
 
-def pipeline_auth_transaction(changes: DataFrame) -> DataFrame:
-    return current_rows(changes, "ida.auth_transaction")
+def pipeline_auth_transaction(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows(changes, "ida.auth_transaction", columns=columns)
 
 
-def pipeline_registration(changes: DataFrame) -> DataFrame:
-    return current_rows(changes, "regprc.registration")
+def pipeline_registration(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows(changes, "regprc.registration", columns=columns)
 
 
-def pipeline_registration_list(changes: DataFrame) -> DataFrame:
-    return current_rows(changes, "regprc.registration_list")
+def pipeline_registration_list(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_rows(changes, "regprc.registration_list", columns=columns)
 
 
 def pipeline_channel_info(profiles: DataFrame) -> DataFrame:
@@ -189,19 +205,19 @@ def ingest_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline_audit_log(_records(spark, folder))
 
 
-def ingest_applicant_demographic(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_applicant_demographic(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current pre-registration applications (live and consumed)."""
-    return pipeline_applicant_demographic(_records(spark, folder))
+    return pipeline_applicant_demographic(_records(spark, folder), columns)
 
 
-def ingest_applicant_document(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_applicant_document(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current documents with their type names."""
-    return pipeline_applicant_document(_records(spark, folder), ingest_doc_type(spark, folder))
+    return pipeline_applicant_document(_records(spark, folder), ingest_doc_type(spark, folder), columns)
 
 
-def ingest_appointment(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_appointment(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current appointments with their centre names."""
-    return pipeline_appointment(_records(spark, folder), ingest_registration_center(spark, folder))
+    return pipeline_appointment(_records(spark, folder), ingest_registration_center(spark, folder), columns)
 
 
 def ingest_available_slot(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,20 +225,20 @@ def ingest_available_slot(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline_available_slot(_records(spark, folder), ingest_registration_center(spark, folder))
 
 
-def ingest_otp_transaction(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline_otp_transaction(_records(spark, folder))
+def ingest_otp_transaction(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return pipeline_otp_transaction(_records(spark, folder), columns)
 
 
-def ingest_auth_transaction(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline_auth_transaction(_records(spark, folder))
+def ingest_auth_transaction(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return pipeline_auth_transaction(_records(spark, folder), columns)
 
 
-def ingest_registration(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline_registration(_records(spark, folder))
+def ingest_registration(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return pipeline_registration(_records(spark, folder), columns)
 
 
-def ingest_registration_list(spark: SparkSession, folder: str) -> DataFrame:
-    return pipeline_registration_list(_records(spark, folder))
+def ingest_registration_list(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return pipeline_registration_list(_records(spark, folder), columns)
 
 
 def ingest_channel_info(spark: SparkSession, folder: str) -> DataFrame:

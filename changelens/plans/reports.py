@@ -134,6 +134,7 @@ def recent_kyc_trend(auth: DataFrame, now: dt.datetime | None = None, days: int
     """KYC requests per day in ``[start of (now - days) UTC day, now]``.
 
     Without ``now`` the report is taken as of the latest request time present.
+    A ``now`` without a time zone is UTC.
     """
     if now is None:
         latest = auth.agg(F.max("request_dtimes")).first()[0]
@@ -141,7 +142,7 @@ def recent_kyc_trend(auth: DataFrame, now: dt.datetime | None = None, days: int
             return kyc_trend(auth.where(F.lit(False)))
         now_col = F.lit(latest)
     else:
-        now_col = F.lit(now).cast("timestamp")
+        now_col = F.lit(now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
     start = F.date_trunc("day", now_col - F.make_interval(days=F.lit(days)))
     return kyc_trend(auth, start, now_col)
 
@@ -342,168 +343,168 @@ def headline_counts(apps: DataFrame, reg: DataFrame, auth: DataFrame) -> DataFra
 
 def report_auth_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Headline authentication counts: all, demographic, OTP, biometric and KYC requests."""
-    return auth_counts(I.ingest_auth_transaction(spark, folder))
+    return auth_counts(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code"]))
 
 
 def report_auth_status(spark: SparkSession, folder: str) -> DataFrame:
     """Five most frequent status codes of authentication requests, labelled."""
-    return auth_status(I.ingest_auth_transaction(spark, folder))
+    return auth_status(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code", "status_code"]))
 
 
 def report_auth_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily authentication requests without KYC and password-request traffic."""
-    return auth_trend(I.ingest_auth_transaction(spark, folder))
+    return auth_trend(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code", "request_dtimes"]))
 
 
 def report_kyc_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Daily KYC requests from partners."""
-    return kyc_trend(I.ingest_auth_transaction(spark, folder))
+    return kyc_trend(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code", "request_dtimes"]))
 
 
 def report_recent_kyc_trend(spark: SparkSession, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Daily KYC requests over the last ninety whole days before ``now``."""
-    return recent_kyc_trend(I.ingest_auth_transaction(spark, folder), now)
+    return recent_kyc_trend(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code", "request_dtimes"]), now)
 
 
 def report_top_partners(spark: SparkSession, folder: str) -> DataFrame:
     """Five partners sending most requests, and everyone else."""
-    return top_partners(I.ingest_auth_transaction(spark, folder))
+    return top_partners(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "requested_entity_name"]))
 
 
 def report_auth_type_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Authentication type codes in use with their shortened display labels."""
-    return auth_type_labels(I.ingest_auth_transaction(spark, folder))
+    return auth_type_labels(I.ingest_auth_transaction(spark, folder, ["auth_type_code"]))
 
 
 def report_auth_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of authentication transactions per day of last change."""
-    return auth_cumulative(I.ingest_auth_transaction(spark, folder))
+    return auth_cumulative(I.ingest_auth_transaction(spark, folder, [I.EVENT_TIME]))
 
 
 def report_prereg_total(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-registration applications, live and consumed counted together."""
-    return prereg_total(I.ingest_applicant_demographic(spark, folder))
+    return prereg_total(I.ingest_applicant_demographic(spark, folder, []))
 
 
 def report_prereg_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Applications per week of last change."""
-    return prereg_weekly(I.ingest_applicant_demographic(spark, folder))
+    return prereg_weekly(I.ingest_applicant_demographic(spark, folder, [I.EVENT_TIME]))
 
 
 def report_prereg_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of applications per day, gaps filled with zero."""
-    return prereg_cumulative(I.ingest_applicant_demographic(spark, folder))
+    return prereg_cumulative(I.ingest_applicant_demographic(spark, folder, [I.EVENT_TIME]))
 
 
 def report_prereg_status_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Five most frequent application statuses per week, labelled."""
-    return prereg_status_trend(I.ingest_applicant_demographic(spark, folder))
+    return prereg_status_trend(I.ingest_applicant_demographic(spark, folder, [I.EVENT_TIME, "status_code"]))
 
 
 def report_application_status(spark: SparkSession, folder: str) -> DataFrame:
     """Complete versus incomplete applications with shares."""
-    return application_status(I.ingest_applicant_demographic(spark, folder))
+    return application_status(I.ingest_applicant_demographic(spark, folder, ["status_code"]))
 
 
 def report_appointment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Applications by appointment outcome with shares."""
-    return appointment_status(I.ingest_applicant_demographic(spark, folder))
+    return appointment_status(I.ingest_applicant_demographic(spark, folder, ["status_code"]))
 
 
 def report_prereg_status(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most frequent application statuses and the rest, labelled, with shares."""
-    return prereg_status(I.ingest_applicant_demographic(spark, folder))
+    return prereg_status(I.ingest_applicant_demographic(spark, folder, ["status_code"]))
 
 
 def report_document_types(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most uploaded document types and the rest."""
-    return document_types(I.ingest_applicant_document(spark, folder))
+    return document_types(I.ingest_applicant_document(spark, folder, []))
 
 
 def report_otp_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Daily OTP transactions of the three commonest statuses and the rest, zero-filled."""
-    return otp_logins(I.ingest_otp_transaction(spark, folder))
+    return otp_logins(I.ingest_otp_transaction(spark, folder, ["status_code", "cr_dtimes"]))
 
 
 def report_top_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Ten centres with most appointments and the rest."""
-    return top_centers(I.ingest_appointment(spark, folder))
+    return top_centers(I.ingest_appointment(spark, folder, []))
 
 
 def report_center_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Daily appointments of the ten busiest centres, zero-filled."""
-    return center_bookings(I.ingest_appointment(spark, folder))
+    return center_bookings(I.ingest_appointment(spark, folder, ["appointment_date"]))
 
 
 def report_prereg_auto_histogram(spark: SparkSession, folder: str, max_buckets: int = 100) -> DataFrame:
     """Applications over time, bucket width chosen from the time span."""
-    return prereg_auto_histogram(I.ingest_applicant_demographic(spark, folder), max_buckets)
+    return prereg_auto_histogram(I.ingest_applicant_demographic(spark, folder, [I.EVENT_TIME]), max_buckets)
 
 
 def report_appointment_date_histogram(spark: SparkSession, folder: str, width: int = 7) -> DataFrame:
     """Appointments in equal-width buckets of appointment date (epoch days)."""
-    return appointment_date_histogram(I.ingest_appointment(spark, folder), width)
+    return appointment_date_histogram(I.ingest_appointment(spark, folder, ["appointment_date"]), width)
 
 
 def report_synced_total(spark: SparkSession, folder: str) -> DataFrame:
     """Packets synced by registration clients."""
-    return synced_total(I.ingest_registration_list(spark, folder))
+    return synced_total(I.ingest_registration_list(spark, folder, []))
 
 
 def report_synced_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Synced packets per week, inner gaps zero-filled."""
-    return synced_weekly(I.ingest_registration_list(spark, folder))
+    return synced_weekly(I.ingest_registration_list(spark, folder, [I.EVENT_TIME]))
 
 
 def report_approved_process(spark: SparkSession, folder: str) -> DataFrame:
     """Approved synced packets by registration process, top five and the rest."""
-    return approved_process(I.ingest_registration_list(spark, folder))
+    return approved_process(I.ingest_registration_list(spark, folder, ["client_status_code", "process"]))
 
 
 def report_client_status(spark: SparkSession, folder: str, with_other: bool = True) -> DataFrame:
     """Synced packets by client status, top five and the rest."""
-    return client_status(I.ingest_registration_list(spark, folder), with_other=with_other)
+    return client_status(I.ingest_registration_list(spark, folder, ["client_status_code"]), with_other=with_other)
 
 
 def report_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations in total and by latest processing stage."""
-    return stage_counts(I.ingest_registration(spark, folder))
+    return stage_counts(I.ingest_registration(spark, folder, ["latest_trn_type_code"]))
 
 
 def report_in_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Drill-down of registrations, top five per level."""
-    return in_progress(I.ingest_registration(spark, folder))
+    return in_progress(I.ingest_registration(spark, folder, [*IN_PROGRESS_LEVELS[:-1]]))
 
 
 def report_enrolment_status(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations by status: the two commonest and Others."""
-    return enrolment_status(I.ingest_registration(spark, folder))
+    return enrolment_status(I.ingest_registration(spark, folder, ["status_code"]))
 
 
 def report_registration_types(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations by process, top five and the rest."""
-    return registration_types(I.ingest_registration(spark, folder))
+    return registration_types(I.ingest_registration(spark, folder, ["process"]))
 
 
 def report_packet_size(spark: SparkSession, folder: str) -> DataFrame:
     """Average synced packet size, raw and as human-readable bytes."""
-    return packet_size(I.ingest_registration_list(spark, folder))
+    return packet_size(I.ingest_registration_list(spark, folder, ["packet_size"]))
 
 
 def report_registration_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations per day of last change, zero-filled."""
-    return registration_daily(I.ingest_registration(spark, folder))
+    return registration_daily(I.ingest_registration(spark, folder, [I.EVENT_TIME]))
 
 
 def report_issuance_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     """Running total of identities issued per day."""
-    return issuance_cumulative(I.ingest_registration(spark, folder))
+    return issuance_cumulative(I.ingest_registration(spark, folder, [I.EVENT_TIME, "status_code", "process"]))
 
 
 def report_headline_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-registrations, identities issued and partner authentication requests."""
     return headline_counts(
-        I.ingest_applicant_demographic(spark, folder),
-        I.ingest_registration(spark, folder),
-        I.ingest_auth_transaction(spark, folder),
+        I.ingest_applicant_demographic(spark, folder, []),
+        I.ingest_registration(spark, folder, ["status_code", "process"]),
+        I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code"]),
     )

@@ -51,26 +51,6 @@ def read_changelog(spark: SparkSession, fmt: str, options: dict[str, str], path:
     return reader.load(path) if path else reader.load()
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread a batch read over all cores when its scan yields fewer partitions than cores.
-
-    Decoding dominates the cost of every job.  A small input (one file, or one
-    row group per topic) scans into fewer partitions than there are cores, and
-    the decode would then run in one or two tasks; a round-robin repartition
-    lets every core parse.  Large inputs scan into many partitions and are
-    left as they are, so this never adds a shuffle at scale.
-    """
-    if records.isStreaming:
-        return records
-    try:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        partitions = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return records
-    return records if partitions >= cores else records.repartition(cores)
-
-
 def topic_of(table: str, prefix: str = DEFAULT_PREFIX) -> str:
     """Topic that carries the changes of ``schema.table``."""
     return f"{prefix}.{table}" if prefix else table
@@ -114,8 +94,7 @@ def decode(
     # The parse sits behind a one-element generator: the optimizer may not
     # push later filters on decoded fields below it, which would copy the
     # parse into every conjunct and run it several times per record.
-    base = spread(records)
-    parsed = base.select(*[F.col(c) for c in base.columns], F.explode(F.array(env)).alias("_env"))
+    parsed = records.select(*records.columns, F.explode(F.array(env)).alias("_env"))
     p = F.col("_env.payload")
     tomb = F.col("value").isNull()
     op = p.getField("op")

@@ -55,3 +55,49 @@ def test_union_pattern(spark):
     assert sorted((r.id, r.s, r.source_index) for r in got) == [
         (1, "x", "reg_appointment"), (2, None, "reg_appointment_consumed")]
     assert union_pattern(tables, "registration_list").count() == 1
+
+
+def test_changes_to_folders_keeps_every_record_over_batches(spark, small_dir):
+    """One topic per micro-batch, a restart, and a late redelivery of the first file's records."""
+    work = tempfile.mkdtemp(prefix="stream-")
+    table = os.path.join(work, "in", "change_records.parquet")
+    os.makedirs(table)
+    log = spark.read.parquet(os.path.join(small_dir, "change_records.parquet"))
+    topics = [r.topic for r in log.groupBy("topic").count().orderBy("count", "topic").limit(4).collect()]
+
+    def feed(number, topic):
+        path = os.path.join(work, f"part{number}")
+        log.where(F.col("topic") == topic).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(path, f), os.path.join(table, f"{number}-{f}"))
+
+    source, out = os.path.join(work, "in"), os.path.join(work, "out")
+    for number, topic in enumerate(topics[:3]):
+        feed(number, topic)
+    jobs.stream_changes_to_folders(spark, source, out, max_files=1)
+    feed(3, topics[0])
+    feed(4, topics[3])
+    got = jobs.stream_changes_to_folders(spark, source, out, max_files=1).drop("row_json")
+    want = jobs.decoded_change_rows(log.where(F.col("topic").isin(topics))).drop("row_json").distinct()
+    key = lambda r: (r.target, r.topic, r.partition, r.offset, r.op)
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
+    assert want.count() > 0
+
+
+def test_stream_with_an_interval_runs_until_stopped(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="stream-")
+    query = jobs.stream_changes_to_folders(spark, small_dir, out, trigger="30 seconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert jobs.appended_changes(spark, out).count() > 0
+    finally:
+        query.stop()
+
+
+def test_totals_shuffle_no_long_text(spark, small_dir):
+    from changelens.plans import reports
+
+    plan = reports.report_prereg_total(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "demog_detail" not in plan and "RoundRobin" not in plan
