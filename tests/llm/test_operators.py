@@ -1,0 +1,234 @@
+"""Corpus operators against brute force, on small texts made up for these tests."""
+
+import collections
+import hashlib
+import itertools
+import random
+import re
+import zlib
+
+import numpy as np
+import pytest
+
+from changelens.llm import (
+    decontamination, exact_dedup, language_id, line_dedup, packing, secrets, simhash, substring_dedup, token_file, tokens, toxicity,
+)
+from changelens.session import fresh_folder
+
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+SCHEMA = "doc_id bigint, text string, lang string, row string, found int"
+
+
+def made_up_texts():
+    """Random words, with copies, shared passages, near copies, periodic text, a long text, and odd rows."""
+    rng = random.Random(5)
+    words = ["alpha", "Beta,", "gamma", "été", "ß", "delta.", "x1", "日本", "epsilon", "zeta"] + [f"w{i}" for i in range(300)]
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    passage, base = prose(45), prose(300).split(" ")
+    texts = [prose(rng.randint(1, 120)) for _ in range(25)]
+    texts += [f"{prose(12)} {passage} {prose(9)}" for _ in range(6)] + [passage] * 3 + ["\n".join([prose(6), "Shared line of text ", prose(4)]) for _ in range(5)]
+    texts += [" ".join(base[:i] + ["changed"] + base[i + 1 :]) for i in range(0, 60, 10)] + ["one two three four five " * 12, prose(9000)]
+    texts += [None, "", " \n\t", "a", "A", None, "SHARED LINE OF TEXT\n\n", " ", "é" * 3000, texts[0].replace(" ", "\n")]
+    return texts
+
+
+@pytest.fixture(scope="module")
+def texts():
+    return dict(enumerate(made_up_texts(), 100))
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    """The extra columns have names that the operators use themselves."""
+    return spark.createDataFrame([(d, t, None, "r", 1) for d, t in texts.items()], SCHEMA).repartition(4).cache()
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def words_of(text):
+    return re.findall("[^\x20\x09-\x0d]+", text or "")
+
+
+def test_secrets_are_found_once_per_blob_and_rule(spark, tmp_path):
+    # Made-up credentials.
+    rows = [("a", "é token = 'abcdefghijkl' x"), ("b", "é token = 'abcdefghijkl' x"), ("c", None), (None, "AKIA" + "Z" * 14 + " 0123456789abcdef"), ("d", "token: secret: abcdefghijklmnop")]
+    versions = spark.createDataFrame(rows, "path string, text string")
+    ledger = str(tmp_path / "ledger")
+    found = {r.path: {k: [(s.start, s.end) for s in v] for k, v in r.findings.items()} for r in secrets.scan_with_ledger(versions, ledger).collect()}
+    assert found == {"a": {"assign": [(2, 23)]}, "b": {"assign": [(2, 23)]}, "c": {}, None: {"access": [(0, 18)], "hex": [(19, 35)]}, "d": {}}
+    before = secrets.ledger_table(spark, ledger).count()
+    assert before == 4 * len(secrets.RULES)
+    more = versions.union(spark.createDataFrame([("e", "api_key=" + "k" * 12)], versions.schema))
+    assert secrets.scan_with_ledger(more, ledger).count() == len(rows) + 1
+    assert secrets.ledger_table(spark, ledger).count() == before + len(secrets.RULES)
+
+
+def ids_of(texts, end):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokens.default_vocabulary())
+    return {d: np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, end], "<u4") for d, t in texts.items()}
+
+
+def test_token_files_round_trip(spark, docs, texts, empty):
+    folder = fresh_folder(spark, "token-test")
+    token_file.write_tokens(docs, folder)
+    start = 0
+    want = []
+    for d, ids in ids_of(texts, 2).items():
+        want.append((d, start, len(ids), zlib.crc32(ids)))
+        start += len(ids)
+    assert sorted(map(tuple, token_file.read_documents(spark, folder).collect())) == want
+    none = fresh_folder(spark, "token-test")
+    token_file.write_tokens(empty, none)
+    assert token_file.read_documents(spark, none).count() == 0
+
+
+def test_packing_places_every_id_once_with_little_padding(docs, texts, empty):
+    rows = packing.pack(docs).toPandas()
+    for d, ids in ids_of(texts, 1).items():
+        at = 0
+        for p in rows[rows.doc_id == d].sort_values("start").itertuples():
+            assert (p.start, p.doc_tokens, p.ids_crc32) == (at, len(ids), zlib.crc32(ids[at : at + p.length]))
+            at += p.length
+        assert at == len(ids)
+    for _, s in rows.sort_values("offset").groupby("sequence_id"):
+        assert (s.offset == s.length.cumsum() - s.length).all() and s.length.sum() <= 2048
+    used = rows.groupby("sequence_id").length.sum()
+    assert sum(2048 - n for n in used if n & (n - 1)) < 0.02 * used.sum()
+    assert packing.pack(empty).count() == 0
+
+
+def test_exact_copies(docs, texts, empty):
+    groups = collections.defaultdict(list)
+    for d, t in texts.items():
+        groups[re.sub("[\x20\x09-\x0d]", "", t or "")].append((-len(t or ""), d))
+    want = sorted((d, min(g)[1], len(g), d == min(g)[1], sha(t)) for t, g in groups.items() for _, d in g)
+    assert sorted(map(tuple, exact_dedup.duplicate_groups(docs).collect())) == want
+    kept = exact_dedup.without_exact_copies(docs)
+    assert kept.columns == docs.columns and kept.count() == len(groups)
+    assert exact_dedup.duplicate_groups(empty).count() == 0
+
+
+def test_shared_lines(docs, texts, empty):
+    key = lambda line: line.strip(" \t\n\x0b\f\r").translate(LOWER)
+    holders = collections.defaultdict(set)
+    for d, t in texts.items():
+        for line in (t or "").split("\n"):
+            holders[key(line)].add(d)
+    want = []
+    for d, t in texts.items():
+        lines = (t or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 10 or min(holders[key(x)]) == d]
+        want.append((d, "\n".join(kept), len(lines), len(lines) - len(kept)))
+    assert sorted(map(tuple, line_dedup.drop_shared_lines(docs).collect())) == want
+    assert sum(w[3] for w in want) > 0
+    assert line_dedup.drop_shared_lines(empty).count() == 0
+
+
+@pytest.mark.parametrize("distance", [2, 3])
+def test_links_connect_all_near_fingerprints(spark, distance, monkeypatch):
+    """Also where every bucket is dense, and among many fingerprints around one."""
+    rng = random.Random(distance)
+    values = {rng.getrandbits(64) for _ in range(60)}
+    values |= {v ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for v in list(values) for _ in range(3)}
+    values = [simhash.signed(v) for v in sorted(values)]
+    near = {(a, b) for a, b in itertools.combinations(values, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
+    table = spark.createDataFrame([(v,) for v in values], "fp bigint")
+    for dense in (48, 0):
+        monkeypatch.setattr(simhash, "DENSE", dense)
+        if dense == 0 and distance > 2:
+            continue
+        roots = {r.node: r.root for r in simhash.connected_components(simhash.near_links(table, distance)).collect()}
+        parent = {v: v for v in values}
+        for _ in values:
+            for a, b in near:
+                parent[a] = parent[b] = min(parent[a], parent[b])
+        assert {v: roots.get(v, v) for v in values} == parent
+
+
+def test_near_copies(docs, texts, empty):
+    rows = {r.doc_id: r for r in simhash.near_duplicate_groups(docs).collect()}
+    assert set(rows) == set(texts)
+    parent = {d: d for d in texts}
+    for _ in range(5):
+        for a, b in itertools.combinations(texts, 2):
+            if ((rows[a].fp ^ rows[b].fp) & (1 << 64) - 1).bit_count() <= 2:
+                parent[a] = parent[b] = min(parent[a], parent[b])
+    assert {d: r.component_id for d, r in rows.items()} == parent
+    assert simhash.near_duplicate_groups(empty).count() == 0
+
+
+def test_benchmark_passages(spark, docs, texts, empty):
+    pattern = "[^\x00-\x2f\x3a-\x60\x7b-\x7f]+"
+    split = lambda t: re.findall(pattern, (t or "").translate(LOWER))
+    long = split(texts[126])
+    items = [("p", " ".join(long[3:30])), ("q", " ".join(long[5:20])), ("short", "CHANGED"), ("none", None), ("dots", "..."), ("miss", "never seen words " * 5)]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    windows = collections.defaultdict(set)
+    for name, t in items:
+        w = split(t)
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows[tuple(w[i : i + 10])].add(name)
+    for r in decontamination.find_passages(docs, benchmark, keep=["doc_id"]).collect():
+        w, hit, names = split(texts[r.row.doc_id]), set(), set()
+        for size in {len(k) for k in windows}:
+            for i in range(len(w) - size + 1):
+                if (k := tuple(w[i : i + size])) in windows:
+                    hit.update(range(i, i + size))
+                    names |= windows[k]
+        assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == (len(w), len(hit), names)
+    assert decontamination.without_passages(docs, benchmark.limit(0)).count() == len(texts)
+    assert decontamination.find_passages(empty, benchmark).count() == 0
+
+
+def test_repeated_passages(docs, texts, empty):
+    seen, want = set(), []
+    for d, t in texts.items():
+        w, gone = words_of(t), set()
+        for i in range(len(w) - 19):
+            window = tuple(w[i : i + 20])
+            gone.update(range(i, i + 20) if window in seen else ())
+            seen.add(window)
+        want.append((d, " ".join(x for i, x in enumerate(w) if i not in gone), len(w), len(gone)))
+    assert sorted(map(tuple, substring_dedup.drop_repeated_passages(docs).collect())) == want
+    assert sum(w[3] for w in want) > 0
+    assert substring_dedup.drop_repeated_passages(empty).count() == 0
+
+
+def test_languages_of_held_out_texts(spark, empty):
+    rng = random.Random(1)
+    parts = {"aa": ["tion", "ing", "the", "er"], "bb": ["eau", "que", "oi", "ment"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(20)), lang) for i in range(200) for lang in parts]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    models = language_id.train(table.where("doc_id < 150"))
+    found = language_id.predict(table.where("doc_id >= 150"), models).collect()
+    assert all(r.language == r.row.lang and r.confidence > 0.5 for r in found)
+    odd = spark.createDataFrame([(None,), ("",), ("12 !",)], "text string")
+    assert {(r.language, r.confidence) for r in language_id.predict(odd, models).collect()} == {("und", 0.0)}
+    assert {r.language for r in language_id.predict(odd, language_id.train(empty)).collect()} == {"und"}
+
+
+def test_toxicity_of_held_out_texts(spark, empty):
+    rng = random.Random(2)
+    clean = [f"{a}{b}" for a in ("ran", "sol", "mit", "gar") for b in ("do", "ka", "le", "nu", "pi")]
+    rows = []
+    for i in range(600):
+        words = rng.choices(clean, k=40)
+        if i % 3 == 0:
+            words[rng.randrange(40)] = rng.choice(["vilest", "wretchy"]) + rng.choice(["a", "o", ""])  # made-up insults
+        rows.append((i, " ".join(words), "xx", int(i % 3 == 0)))
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string, toxic int")
+    model = toxicity.train(table.where("doc_id < 450").drop("toxic"), table.select("doc_id", "toxic"))
+    found = toxicity.score(table.where("doc_id >= 450"), model).collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.row.toxic) for r in found]) > 0.97
+    odd = spark.createDataFrame([(None,), ("",)], "text string")
+    assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
+    assert toxicity.train(empty, table) is None
