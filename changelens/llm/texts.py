@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from changelens.session import fresh_folder
 
 RUN_BYTES = 2 << 20
+#: Removes a statement's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,10 +31,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.
 
     Later jobs read the table, so a lost executor costs no recomputation of
-    what came before it. The table stays until the folder is cleared.
+    what came before it, and the shuffle files behind it can go at once. The
+    table stays until the folder is cleared.
     """
     path = fresh_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    settings = df.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP, "false")
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # Planned anew, as a frame keeps the setting under which it was made.
+        df.select("*").write.parquet(path)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
