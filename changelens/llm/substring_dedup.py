@@ -25,7 +25,7 @@ GROUP = 4
 #: Words that one symbol of the index covers; the window must be a multiple.
 SYMBOL = 5
 #: Bytes of text indexed at a time; all text of one anchor is always together.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 
 
 def grams(words: np.ndarray, size: int) -> np.ndarray:
