@@ -100,13 +100,33 @@ def repeated_windows(column: pa.Array, window: int) -> np.ndarray:
 
 
 def later_copies(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Windows of the strings whose words start earlier in another place: ``doc_id, start, end``, joined where they touch."""
+    """Words of the strings that lie in windows that start earlier in another place: ``doc_id, start, end``.
+
+    Of equal strings only the earliest is indexed; the others go whole.
+    """
+    data, offsets = byte_view(strings.column("text"))
+    same = SpanHasher(data)(offsets[:-1], offsets[1:])
     *_, first, _ = hashed(strings.column("text"))
+    doc, start = strings.column("doc_id").to_numpy(), strings.column("start").to_numpy()
+    order = np.lexsort((start, doc, same))
+    opens = np.ones(len(order), bool)
+    opens[1:] = np.diff(same[order]) != 0
+    source = order[np.flatnonzero(opens)][np.cumsum(opens) - 1]
+    copies = order[(doc[source] != doc[order]) | (start[source] != start[order])]
+    own = np.sort(order[opens])
+    found = later_windows(strings.column("text").take(pa.array(own)), doc[own], start[own], window)
+    whole = doc[copies], start[copies], start[copies] + np.diff(first)[copies]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(found, whole, strict=True)], names=["doc_id", "start", "end"])
+
+
+def later_windows(text: pa.Array, doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and end of the windows whose words start earlier in another string, joined where they touch."""
+    *_, first, _ = hashed(text)
     counts = np.diff(first) - window + 1
-    kind = repeated_windows(strings.column("text"), window)
+    kind = repeated_windows(text, window)
     before = np.cumsum(counts) - counts
-    start = np.repeat(strings.column("start").to_numpy() - before, counts) + np.arange(len(kind))
-    doc = np.repeat(strings.column("doc_id").to_numpy(), counts)
+    start = np.repeat(start - before, counts) + np.arange(len(kind))
+    doc = np.repeat(doc, counts)
     again = np.flatnonzero(kind >= 0)
     order = again[np.lexsort((start[again], doc[again], kind[again]))]
     opens = np.ones(len(order), bool)
@@ -117,9 +137,7 @@ def later_copies(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
     opens[1:] = (np.diff(later) != 1) | (np.diff(doc[later]) != 0) | (np.diff(start[later]) != 1)
     at = np.flatnonzero(opens)
     ends = np.append(at[1:], len(later))[: len(at)] - 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array(doc[later[at]]), pa.array(start[later[at]]), pa.array(start[later[ends]] + window)], names=["doc_id", "start", "end"]
-    )
+    return doc[later[at]], start[later[at]], start[later[ends]] + window
 
 
 def repeated_passages(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
