@@ -99,24 +99,36 @@ def repeated_windows(column: pa.Array, window: int) -> np.ndarray:
     return found
 
 
-def later_copies(strings: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """Words of the strings that lie in windows that start earlier in another place: ``doc_id, start, end``.
+SPANS = ["doc_id", "start", "end"]
 
-    Of equal strings only the earliest is indexed; the others go whole.
+
+def part_copies(strings: pa.RecordBatch, seen: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
+    """Strings not ``seen`` yet, the spans of those that were, and what has been seen now.
+
+    Strings come in order of document and place, so the first of equal ones is
+    the earliest and all words of the others go. Rows of a repeated document
+    stand side by side and count once.
     """
     data, offsets = byte_view(strings.column("text"))
     same = SpanHasher(data)(offsets[:-1], offsets[1:])
-    *_, first, _ = hashed(strings.column("text"))
     doc, start = strings.column("doc_id").to_numpy(), strings.column("start").to_numpy()
-    order = np.lexsort((start, doc, same))
-    opens = np.ones(len(order), bool)
-    opens[1:] = np.diff(same[order]) != 0
-    source = order[np.flatnonzero(opens)][np.cumsum(opens) - 1]
-    copies = order[(doc[source] != doc[order]) | (start[source] != start[order])]
-    own = np.sort(order[opens])
-    found = later_windows(strings.column("text").take(pa.array(own)), doc[own], start[own], window)
-    whole = doc[copies], start[copies], start[copies] + np.diff(first)[copies]
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(found, whole, strict=True)], names=["doc_id", "start", "end"])
+    again = np.zeros(len(same), bool)
+    again[1:] = (np.diff(doc) == 0) & (np.diff(start) == 0) & (same[1:] == same[:-1])
+    fresh = np.zeros(len(same), bool)
+    fresh[np.unique(same, return_index=True)[1]] = True
+    fresh &= ~np.isin(same, seen)
+    copies = np.flatnonzero(~fresh & ~again)
+    *_, first, _ = hashed(strings.column("text"))
+    spans = doc[copies], start[copies], start[copies] + np.diff(first)[copies]
+    return strings.take(pa.array(np.flatnonzero(fresh))), pa.RecordBatch.from_arrays([pa.array(x) for x in spans], names=SPANS), np.append(seen, same[fresh])
+
+
+def later_copies(held: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
+    """Spans of the windows of one shard that start earlier in another of its strings."""
+    strings = pa.Table.from_batches(held).combine_chunks()
+    text = pa.concat_arrays(strings.column("text").chunks)
+    found = later_windows(text, strings.column("doc_id").to_numpy(), strings.column("start").to_numpy(), window)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=SPANS)
 
 
 def later_windows(text: pa.Array, doc: np.ndarray, start: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,24 +186,25 @@ def repeated_passages(docs: DataFrame, window: int) -> tuple[DataFrame, DataFram
     around = in_tasks(marked.where("anchors is not null"), strings, "anchor bigint, doc_id bigint, start bigint, text string")
 
     def index(batches: Iterator[pa.RecordBatch]):
-        held, size = [], 0
+        held, size, seen, last = [], 0, np.zeros(0, np.uint64), None
         for run in runs(batches, "text", SHARD_BYTES // 4):
-            anchor = run.column("anchor").to_numpy()
-            if size >= SHARD_BYTES:
-                # The anchor that is under way ends the shard.
-                more = int(np.searchsorted(anchor, held[-1].column("anchor")[-1].as_py(), side="right"))
-                held.append(run.slice(0, more))
-                if more < len(anchor):
-                    yield later_copies(pa.Table.from_batches(held).combine_chunks().to_batches()[0], window)
-                    held, size, run = [], 0, run.slice(more)
-                else:
-                    continue
-            held.append(run)
-            size += run.column("text").nbytes
+            while run.num_rows:
+                anchor = run.column("anchor").to_numpy()
+                # Once a shard is full, only the anchor that is under way goes on.
+                more = len(anchor) if size < SHARD_BYTES else int(np.searchsorted(anchor, last, side="right"))
+                if more:
+                    fresh, copies, seen = part_copies(run.slice(0, more), seen)
+                    yield copies
+                    held.append(fresh)
+                    size, last = size + fresh.column("text").nbytes, anchor[more - 1]
+                run = run.slice(more)
+                if run.num_rows:
+                    yield later_copies(held, window)
+                    held, size, seen = [], 0, np.zeros(0, np.uint64)
         if held:
-            yield later_copies(pa.Table.from_batches(held).combine_chunks().to_batches()[0], window)
+            yield later_copies(held, window)
 
-    shards = around.repartition("anchor").sortWithinPartitions("anchor")
+    shards = around.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return marked, in_tasks(shards, index, "doc_id bigint, start bigint, end bigint")
 
 
