@@ -8,6 +8,8 @@ timestamps truncated toward zero to milliseconds; text is produced on export.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +58,23 @@ def format_time_of_day(c: Column | str) -> Column:
     return format_epoch_micros(c, TIME_OF_DAY_FORMAT)
 
 
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A given instant as a timestamp; without a time zone it is UTC (text: the session's zone, which is UTC)."""
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def in_range(ts: Column | str, start: dt.datetime | str | None = None, end: dt.datetime | str | None = None) -> Column:
+    """Whether a time lies in a range, both ends included; a side left out is open. Null times are outside."""
+    inside = _col(ts).isNotNull()
+    if start is not None:
+        inside = inside & (_col(ts) >= utc_instant(start))
+    if end is not None:
+        inside = inside & (_col(ts) <= utc_instant(end))
+    return inside
+
+
 def select_timestamp(df: DataFrame, order: list[str], skip_empty: bool = True) -> Column:
     """First usable value among the candidate paths, in priority order.
 

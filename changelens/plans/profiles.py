@@ -243,6 +243,41 @@ def profile_controls(rows: DataFrame, n: int = 10, prefix: str = "") -> DataFram
     return A.control_options(rows, P.hierarchy_level(F.col("pair.newProfile.location"), 1), n, prefix)
 
 
+def profile_updates(profiles: DataFrame) -> DataFrame:
+    """How often an update replaced one value of a profile attribute by another (null counts as a value).
+
+    Superseded pairs take part: each is an update that happened. ``share`` is
+    taken over all pairs, changed or not.
+    """
+    rows = I.current_rows(profiles, "idrepo.anonymous_profile", columns=["profile"])
+    parsed = rows.select(F.explode(F.array(P.parse_json_field(F.col("profile"), P.PAIR_TYPE))).alias("pair"))
+    pairs = parsed.where(F.col("pair.oldProfile").isNotNull() & F.col("pair.newProfile").isNotNull())
+
+    def attributes(p: F.Column) -> dict[str, F.Column]:
+        return {
+            "gender": p["gender"],
+            "preferred_language": p["preferredLanguage"],
+            "hierarchy1": P.hierarchy_level(p["location"], 1),
+            "hierarchy2": P.hierarchy_level(p["location"], 2),
+            "channel_group": P.channel_group(p["channel"]),
+            "age_group": P.age_group(p["yearOfBirth"], F.col("pair.date")),
+        }
+
+    old, new = attributes(F.col("pair.oldProfile")), attributes(F.col("pair.newProfile"))
+    compared = F.array(*[
+        F.struct(F.lit(a).alias("attribute"), old[a].alias("old_value"), new[a].alias("new_value")) for a in old
+    ])
+    changed = pairs.select(F.explode(compared).alias("c")).select("c.*").where(
+        ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    )
+    total = pairs.agg(F.count(F.lit(1))).scalar()
+    return (
+        changed.groupBy("attribute", "old_value", "new_value")
+        .agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("share", F.col("count") / total)
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -318,3 +353,8 @@ def report_device_quality_approx(spark: SparkSession, folder: str, hierarchy1=No
 def report_profile_controls(spark: SparkSession, folder: str, prefix: str = "", n: int = 10) -> DataFrame:
     """Zone options of the location control, narrowed by a typed prefix."""
     return profile_controls(_surviving(spark, folder), n, prefix)
+
+
+def report_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """What identity updates change: old and new value per profile attribute, with counts and shares."""
+    return profile_updates(_read(spark, folder, "profile_changes"))

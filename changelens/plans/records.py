@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,60 @@ def invalid_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _row_text(*members: str) -> T.StructType:
+    return T.StructType([T.StructField(m, T.StringType()) for m in members])
+
+
+def profile_faults(profile: Column, path: str) -> dict[str, Column]:
+    """Broken rules of one profile inside a parsed document; a missing profile breaks none."""
+    year = F.try_variant_get(profile, f"{path}.yearOfBirth", "variant")
+    digits = F.try_variant_get(year, "$", "string").rlike(r"\A[+-]?[0-9]+\z")
+    captures = F.try_variant_get(profile, f"{path}.biometricInfo", "array<variant>")
+    return {
+        "birth_year": (F.schema_of_variant(year) == "STRING") & ~digits,
+        "process_name": F.try_variant_get(profile, f"{path}.processName", "string") == "",
+        "capture_type": F.exists(captures, lambda c: F.try_variant_get(c, "$.type", "string").isNull()),
+    }
+
+
+def broken_rules(records: DataFrame) -> DataFrame:
+    """Records whose row lacks what ingestion relies on, one row per broken rule.
+
+    ``event_time``: no time to file the row under. ``profile``: text that is no
+    JSON object, even without one surplus closing brace. ``birth_year``,
+    ``process_name`` and ``capture_type`` look into enrolment profiles and into
+    both profiles of an identity pair.
+    """
+    row = _row_text("upd_dtimes", "cr_dtimes", "log_dtimes", "action_dtimes", "profile")
+    rows = decode(records, row_type=row).where(F.col("valid") & F.col("after").isNotNull())
+    # Inside brackets the parser reads the text to its end.
+    wrapped = [F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))) for text in (
+        F.col("after.profile"), F.regexp_replace("after.profile", r"\}\s*\z", ""))]
+    document = F.coalesce(*wrapped)
+    is_object = F.schema_of_variant(F.try_variant_get(document, "$[0]", "variant")).startswith("OBJECT")
+    is_object = is_object & F.try_variant_get(document, "$[1]", "variant").isNull()
+    topic = F.col("topic")
+    times = F.when(topic.endswith("app_audit_log"), F.coalesce("after.log_dtimes", "after.action_dtimes")).otherwise(
+        F.coalesce("after.upd_dtimes", "after.cr_dtimes")
+    )
+    single, old, new = (profile_faults(F.col("_doc"), p) for p in ("$[0]", "$[0].oldProfile", "$[0].newProfile"))
+    false = F.lit(False)
+    faults = {"event_time": F.col("_timeless"), "profile": F.col("_unreadable")} | {
+        rule: F.when(topic.endswith("idrepo.anonymous_profile"), F.coalesce(old[rule], false) | F.coalesce(new[rule], false))
+        .otherwise(single[rule])
+        for rule in single
+    }
+    has_profile = topic.endswith("anonymous_profile") & F.col("after.profile").isNotNull()
+    checked = rows.select(
+        "topic", "partition", "offset",
+        times.isNull().alias("_timeless"),
+        (has_profile & ~F.coalesce(is_object, false)).alias("_unreadable"),
+        F.when(has_profile & is_object, document).alias("_doc"),
+    )
+    broken = F.array_compact(F.array(*[F.when(fault, F.lit(rule)) for rule, fault in faults.items()]))
+    return checked.select("topic", "partition", "offset", F.explode(broken).alias("rule")).distinct()
+
+
 def deciding_records(records: DataFrame) -> DataFrame:
     """Per ``(topic, key)``: the valid record with the greatest offset and whether it deletes."""
     latest = current_changes(decode(records), carry=["offset", "is_tombstone", "op"])
@@ -193,6 +247,13 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _all_records(spark: SparkSession, folder: str) -> DataFrame:
+    first, *rest = [_read(spark, folder, name) for name in RECORD_TABLES]
+    for other in rest:
+        first = first.unionByName(other)
+    return first
+
+
 def decode_change_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct valid change record decoded: op, table, commit time, log position."""
     return decoded_records(_read(spark, folder, "change_records"))
@@ -200,13 +261,15 @@ def decode_change_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_change_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine invalid records of all three record tables into their own table."""
-    recs = None
-    for name in RECORD_TABLES:
-        df = _read(spark, folder, name)
-        recs = df if recs is None else recs.unionByName(df)
-    bad = invalid_records(recs)
     target = output or fresh_folder(spark, "quarantine")
-    write_table(bad, target)
+    write_table(invalid_records(_all_records(spark, folder)), target)
+    return spark.read.parquet(target)
+
+
+def validate_source_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Quarantine change records whose row breaks a rule that ingestion relies on, naming each rule."""
+    target = output or fresh_folder(spark, "broken_rules")
+    write_table(broken_rules(_all_records(spark, folder)), target)
     return spark.read.parquet(target)
 
 

@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from changelens.functions.labels import center_code, format_bytes, label_codes, truncate_label
 from changelens.functions.text import exclude, has_token, keyword_in, phrase_match
+from changelens.functions.times import in_range, utc_instant
 from changelens.operators import aggregates as A
 from changelens.plans import ingest as I
+from changelens.plans import profiles as PP
+from changelens.sources.changelog import read_table
 
 # Display labels of authentication status codes.
 AUTH_STATUS_LABELS = {"Y": "Success", "N": "Failure"}
@@ -63,6 +66,17 @@ NO_APPOINTMENT_STATUSES = ("Application_Incomplete", "Prefetched", "Pending_Appo
 IN_PROGRESS_LEVELS = ("latest_trn_type_code", "status_code", "reg_id", "upd_dtimes", "process", "center_code")
 
 
+# Views offered to reports, besides identity profiles; those of the second group have a table of consumed rows.
+VIEWS = (
+    "regprc.registration",
+    "regprc.registration_list",
+    "regprc.anonymous_profile",
+    "ida.auth_transaction",
+    "prereg.otp_transaction",
+)
+CONSUMED_VIEWS = ("prereg.applicant_demographic", "prereg.applicant_document", "prereg.reg_appointment")
+
+
 # ------------------------------------------------------------------ shared filters
 
 
@@ -142,7 +156,7 @@ def recent_kyc_trend(auth: DataFrame, now: dt.datetime | None = None, days: int
             return kyc_trend(auth.where(F.lit(False)))
         now_col = F.lit(latest)
     else:
-        now_col = F.lit(now if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+        now_col = utc_instant(now)
     start = F.date_trunc("day", now_col - F.make_interval(days=F.lit(days)))
     return kyc_trend(auth, start, now_col)
 
@@ -338,9 +352,43 @@ def headline_counts(apps: DataFrame, reg: DataFrame, auth: DataFrame) -> DataFra
     )
 
 
+def view_activity(records: DataFrame, identities: DataFrame, start=None, end=None) -> DataFrame:
+    """Rows per view and day of the view's own time, within ``[start, end]``.
+
+    Authentication counts by creation, appointments by their date, all others
+    by their last change. The views share one pass over the log: only their
+    times are parsed. ``identities`` holds the surviving identity profiles.
+    """
+    targets = [*VIEWS, *CONSUMED_VIEWS, *(f"{v}_consumed" for v in CONSUMED_VIEWS)]
+    rows = I.current_rows(
+        records, "prereg.reg_appointment", targets, columns=["upd_dtimes", "cr_dtimes", "appointment_date"]
+    )
+    view = F.regexp_replace("target", "_consumed$", "")
+    at = (
+        F.when(view == "ida.auth_transaction", F.col("cr_dtimes"))
+        .when(view == "prereg.reg_appointment", F.col("appointment_date").cast("timestamp"))
+        .otherwise(F.coalesce("upd_dtimes", "cr_dtimes"))
+    )
+    times = rows.select(view.alias("view"), at.alias("at")).unionByName(
+        identities.select(F.lit("idrepo.anonymous_profile").alias("view"), F.col(I.EVENT_TIME).alias("at"))
+    )
+    return times.where(in_range("at", start, end)).groupBy("view", F.to_date("at").alias("day")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+
 # ------------------------------------------------------------------ jobs
 
 
+def report_view_activity(spark: SparkSession, folder: str, start: dt.datetime | str | None = None,
+                         end: dt.datetime | str | None = None) -> DataFrame:
+    """Daily rows of every view within a time range, to spot stale or missing data."""
+    I.use_utc(spark)
+    profiles = read_table(spark, folder, "profile_changes")
+    identities = PP.surviving_identity_rows(PP.identity_rows(profiles))
+    return view_activity(read_table(spark, folder, "change_records").unionByName(profiles), identities, start, end)
+
+
 def report_auth_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Headline authentication counts: all, demographic, OTP, biometric and KYC requests."""
     return auth_counts(I.ingest_auth_transaction(spark, folder, ["requested_entity_type", "auth_type_code"]))
