@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +103,17 @@ def repeated_windows(column: pa.Array, window: int) -> np.ndarray:
 SPANS = ["doc_id", "start", "end"]
 
 
+def copied_later(same: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which strings equal one that starts earlier; ``same`` is a string's hash. Rows of one place are no copies."""
+    order = np.lexsort((start, doc, same))
+    opens = np.ones(len(order), bool)
+    opens[1:] = same[order[1:]] != same[order[:-1]]
+    source = order[np.flatnonzero(opens)][np.cumsum(opens) - 1] if len(order) else order
+    later = np.zeros(len(order), bool)
+    later[order] = (doc[source] != doc[order]) | (start[source] != start[order])
+    return later
+
+
 def part_copies(strings: pa.RecordBatch, seen: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch, np.ndarray]:
     """Strings not ``seen`` yet, the spans of those that were, and what has been seen now.
 
@@ -176,18 +188,29 @@ def repeated_passages(docs: DataFrame, window: int) -> tuple[DataFrame, DataFram
             known = np.stack([np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets)), wanted.flatten().to_numpy()])
             keep = np.isin(mixed(anchor ^ mixed(text.astype(np.uint64))), mixed(known[1].view(np.uint64) ^ mixed(known[0].astype(np.uint64))))
             text, begin, end, anchor = text[keep], begin[keep], end[keep], anchor[keep]
+            left, right = starts[begin], ends[end + window - 2]
+            doc, start = run.column("doc_id").take(pa.array(text)).to_numpy(), begin - first[text]
+            later = copied_later(SpanHasher(data)(left, right), doc, start)
+            # A later copy is settled here: only its span travels on, to any task.
+            anchor = np.where(later, mixed(anchor ^ doc.astype(np.uint64)), anchor)
             raw = data.tobytes()
+            texts = [None if c else raw[a:b].decode() for a, b, c in zip(left.tolist(), right.tolist(), later.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), run.column("doc_id").take(pa.array(text)), pa.array(begin - first[text]),
-                 pa.array([raw[a:b].decode() for a, b in zip(starts[begin].tolist(), ends[end + window - 2].tolist(), strict=True)], pa.string())],
-                names=["anchor", "doc_id", "start", "text"],
+                [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start), pa.array(start + end - begin + window - 1),
+                 pa.array(texts, pa.string())],
+                names=["anchor", *SPANS, "text"],
             )
 
-    around = in_tasks(marked.where("anchors is not null"), strings, "anchor bigint, doc_id bigint, start bigint, text string")
+    around = in_tasks(
+        marked.where("anchors is not null"), strings, "anchor bigint, doc_id bigint, start bigint, end bigint, text string"
+    )
 
     def index(batches: Iterator[pa.RecordBatch]):
         held, size, seen, last = [], 0, np.zeros(0, np.uint64), None
         for run in runs(batches, "text", SHARD_BYTES // 4):
+            settled = run.column("text").is_null()
+            yield run.filter(settled).select(SPANS)
+            run = run.filter(pc.invert(settled))
             while run.num_rows:
                 anchor = run.column("anchor").to_numpy()
                 # Once a shard is full, only the anchor that is under way goes on.
