@@ -161,11 +161,13 @@ def slot_actions(records: DataFrame, index_prefix: str = DEFAULT_PREFIX, prefix:
     """Index or delete action per booking-slot key, from the key's deciding record.
 
     ``doc_id`` joins the key columns as ``name-value`` pairs with ``_``, each
-    value as sent in the key (epoch days, microseconds).
+    value as sent in the key (epoch days, microseconds). The row keeps all its
+    members, also those of columns added later.
     """
     spec = TABLES["prereg.reg_available_slot"]
     recs = records.where(F.col("topic") == topic_of(spec.name, prefix))
-    latest = current_changes(decode(recs, spec), carry=["offset", "is_tombstone", "op", "after"])
+    rows = decode(recs, row_type=T.VariantType()).withColumn("row_json", F.to_json("after"))
+    latest = current_changes(rows, carry=["offset", "is_tombstone", "op", "row_json"])
     doc_id = F.concat_ws(
         "_", *[F.concat(F.lit(f"{k}-"), extract_key("key", k)) for k in spec.key]
     )
@@ -173,9 +175,7 @@ def slot_actions(records: DataFrame, index_prefix: str = DEFAULT_PREFIX, prefix:
         F.when(F.col("deleted"), F.lit("delete")).otherwise(F.lit("index")).alias("action"),
         F.lit(f"{index_prefix}.{spec.name}").alias("index_name"),
         doc_id.alias("doc_id"),
-        F.when(F.col("deleted"), F.lit(None)).otherwise(
-            F.to_json(F.col("after"), {"ignoreNullFields": "false"})
-        ).alias("source_json"),
+        F.when(~F.col("deleted"), F.col("row_json")).alias("source_json"),
     )
 
 
