@@ -6,8 +6,7 @@ per language looked up by id alone - never multiply facts), then left-joins
 it.  The dimension is the build side; the planner broadcasts it when its
 size estimate is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
 execution re-checks the real size at run time, falling back to a sort-merge
-join for a large dimension.  ``broadcast_rows`` forces a broadcast only after
-counting the reduced dimension.
+join for a large dimension.
 """
 
 from __future__ import annotations
@@ -19,13 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Broadcast hint only when the frame is proven to hold at most ``max_rows`` rows."""
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def _reduce(
     dim: DataFrame, keys: Sequence[str], outputs: dict[str, str], prefer: Column | None = None
 ) -> DataFrame:
@@ -51,7 +43,6 @@ def lookup(
     on: Sequence[tuple[str | Column, str]],
     outputs: dict[str, str],
     on_miss: str | None = None,
-    broadcast_rows: int | None = None,
     prefer: Column | None = None,
 ) -> DataFrame:
     """Add dimension attributes by a single, compound or nested key.
@@ -62,7 +53,7 @@ def lookup(
     dimension rows of one key, the smallest ``prefer`` value wins, then the
     smallest outputs.
     """
-    reduced = bounded_broadcast(_reduce(dim, [d for _, d in on], outputs, prefer), broadcast_rows)
+    reduced = _reduce(dim, [d for _, d in on], outputs, prefer)
     cond = None
     for i, (f, _) in enumerate(on):
         fc = F.col(f) if isinstance(f, str) else f
