@@ -5,7 +5,9 @@ groups, so equal windows have equal anchors wherever they occur. Anchors that
 occur once are ruled out first. The text around the others goes to the shard of
 its anchor, where it is indexed and streamed past the index: backward search
 tells for each window whether and where its words occur first. Work and moved
-text thus grow with the corpus, not with documents times shards.
+text thus grow with the corpus, not with documents times shards. An anchor with
+more text than a shard holds is dealt out by whole windows instead, so no shard
+grows with the number of places that share a phrase.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from changelens.llm.texts import WHITE, SpanHasher, annotate, byte_view, in_task
 GROUP = 4
 #: Words that one symbol of the index covers; the window must be a multiple.
 SYMBOL = 5
-#: Bytes of text indexed at a time; all text of one anchor is always together.
+#: Bytes of text indexed at a time, and the most that one anchor may bring.
 SHARD_BYTES = 3 << 20
 
 
@@ -100,6 +102,12 @@ def repeated_windows(column: pa.Array, window: int) -> np.ndarray:
     return found
 
 
+def listed(anchor: np.ndarray, text: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which anchors are in the list of their text."""
+    owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets)).astype(np.uint64)
+    return np.isin(mixed(anchor ^ mixed(text.astype(np.uint64))), mixed(lists.flatten().to_numpy().view(np.uint64) ^ mixed(owner)))
+
+
 SPANS = ["doc_id", "start", "end"]
 
 
@@ -169,32 +177,48 @@ def repeated_passages(docs: DataFrame, window: int) -> tuple[DataFrame, DataFram
 
     def anchors(columns: Iterator[pa.Array]):
         for column in columns:
-            *_, first, words = hashed(column)
-            text, _, _, anchor = anchored_runs(words, first, window)
-            bounds = np.searchsorted(text, np.arange(len(first)))
-            yield [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(anchor.view(np.int64)))]
-
-    found = annotate(docs, "struct<anchors: array<bigint>>", anchors, keep=["doc_id"])
-    keys = saved(found.select("row.doc_id", F.explode("found.anchors").alias("anchor")), "anchors")
-    repeated = saved(keys.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    shared = keys.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+            _, starts, ends, first, words = hashed(column)
+            text, begin, end, anchor = anchored_runs(words, first, window)
+            bounds = pa.array(np.searchsorted(text, np.arange(len(first))), pa.int32())
+            # The next power of two is close enough, and takes next to no room in the table.
+            size = np.frexp((ends[end + window - 2] - starts[begin]).astype(float))[1].astype(np.int8)
+            yield [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (anchor.view(np.int64), size)]
+
+    found = annotate(docs, "struct<anchors: array<bigint>, sizes: array<tinyint>>", anchors, keep=["doc_id"])
+    keys = found.select("row.doc_id", F.inline(F.arrays_zip("found.anchors", "found.sizes")).alias("anchor", "size"))
+    keys = saved(keys, "anchors")
+    repeated = keys.groupBy("anchor").agg(F.count("*").alias("count"), F.sum(F.expr("shiftleft(1L, size)")).alias("bytes"))
+    repeated = saved(repeated.where("count > 1").select("anchor", (F.col("bytes") > SHARD_BYTES).alias("crowded")), "repeated-anchors")
+    shared = keys.join(repeated, "anchor").groupBy("doc_id").agg(
+        F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded")
+    )
     marked = saved(docs.join(shared, "doc_id", "left"), "marked-documents")
 
     def strings(batches: Iterator[pa.RecordBatch]):
         for run in runs(batches, "text"):
             data, starts, ends, first, words = hashed(run.column("text"))
             text, begin, end, anchor = anchored_runs(words, first, window)
-            wanted = run.column("anchors")
-            known = np.stack([np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets)), wanted.flatten().to_numpy()])
-            keep = np.isin(mixed(anchor ^ mixed(text.astype(np.uint64))), mixed(known[1].view(np.uint64) ^ mixed(known[0].astype(np.uint64))))
+            keep = listed(anchor, text, run.column("anchors"))
             text, begin, end, anchor = text[keep], begin[keep], end[keep], anchor[keep]
+            doc = run.column("doc_id").take(pa.array(text)).to_numpy()
+            later = copied_later(SpanHasher(data)(starts[begin], ends[end + window - 2]), doc, begin - first[text])
+            # Each window of a crowded anchor goes on alone, to the shard of all its words.
+            alone = listed(anchor, text, run.column("crowded")) & ~later
+            counts = np.where(alone, end - begin, 1)
+            row = np.repeat(np.arange(len(counts)), counts)
+            begin = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            text, doc, anchor, later, alone = text[row], doc[row], anchor[row], later[row], alone[row]
+            end, start = np.where(alone, begin + 1, end[row]), begin - first[text]
+            if alone.any():
+                anchor[alone] = grams(words, window)[begin[alone]]
+                later[alone] = copied_later(anchor[alone], doc[alone], start[alone])
             left, right = starts[begin], ends[end + window - 2]
-            doc, start = run.column("doc_id").take(pa.array(text)).to_numpy(), begin - first[text]
-            later = copied_later(SpanHasher(data)(left, right), doc, start)
             # A later copy is settled here: only its span travels on, to any task.
             anchor = np.where(later, mixed(anchor ^ doc.astype(np.uint64)), anchor)
             raw = data.tobytes()
             texts = [None if c else raw[a:b].decode() for a, b, c in zip(left.tolist(), right.tolist(), later.tolist(), strict=True)]
+            for i in np.flatnonzero(alone & ~later).tolist():
+                texts[i] = b" ".join(raw[left[i] : right[i]].split()).decode()  # so that equal windows are equal strings
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(start), pa.array(start + end - begin + window - 1),
                  pa.array(texts, pa.string())],

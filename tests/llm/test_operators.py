@@ -203,6 +203,29 @@ def test_repeated_passages(docs, texts, empty):
     assert substring_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_a_passage_quoted_everywhere_fits_its_shards(spark, monkeypatch):
+    rng = random.Random(3)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    passage = prose(24)
+    texts = [prose(25) + passage + prose(25) for _ in range(400)]
+    seen, want = set(), []
+    for d, w in enumerate(texts):
+        windows = [tuple(w[i : i + 20]) for i in range(len(w) - 19)]
+        want.append((d, len({i + k for i, x in enumerate(windows) if x in seen for k in range(20)})))
+        seen.update(windows)
+    limit, whole = 10_000, substring_dedup.later_copies
+
+    def within_limit(held, window):
+        assert sum(b.column("text").nbytes for b in held) < 3 * limit
+        return whole(held, window)
+
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", limit)
+    monkeypatch.setattr(substring_dedup, "later_copies", within_limit)
+    rows = [(d, rng.choice(" \n").join(w)) for d, w in enumerate(texts)]
+    found = substring_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted((r.doc_id, r.n_removed) for r in found.collect()) == want
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(1)
     parts = {"aa": ["tion", "ing", "the", "er"], "bb": ["eau", "que", "oi", "ment"]}
