@@ -239,6 +239,15 @@ def test_languages_of_held_out_texts(spark, empty):
     assert {r.language for r in language_id.predict(odd, language_id.train(empty)).collect()} == {"und"}
 
 
+def test_a_rare_language_beside_a_million_sequences_of_another(spark):
+    rng = random.Random(4)
+    text = lambda low, high, n: "".join(map(chr, rng.choices(range(low, high), k=n)))
+    rows = [("aa", text(0x4E00, 0x9FA0, 50_000)) for _ in range(30)] + [("zz", text(0x3B1, 0x3C9, 40)) for _ in range(30)]
+    models = language_id.train(spark.createDataFrame(rows, "lang string, text string").repartition(4))
+    asked = spark.createDataFrame([("zz", text(0x3B1, 0x3C9, 40)), ("aa", text(0x4E00, 0x9FA0, 400))], "lang string, text string")
+    assert all(r.language == r.row.lang for r in language_id.predict(asked, models).collect())
+
+
 def test_toxicity_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     clean = [f"{a}{b}" for a in ("ran", "sol", "mit", "gar") for b in ("do", "ka", "le", "nu", "pi")]
