@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changelens.llm.texts import saved
+from changelens.llm.texts import numbered, saved
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: 1,024 characters at least, then up to the next two characters of the class; 8,192 at most.
@@ -67,9 +67,17 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 
 def without_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they are."""
-    kept = duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with exactly one row of each group of equal texts, all columns as they are.
+
+    The same copy stays as in :func:`duplicate_groups`; of rows that repeat its
+    id and length, any one.
+    """
+    rows = numbered(docs)
+    groups = duplicate_groups(rows, "_row", text).select(F.col("doc_id").alias("_row"), "keep_id")
+    size = F.coalesce(F.length(text), F.lit(0))
+    place = F.struct((-size).alias("size"), F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
+    kept = rows.select("_row", place.alias("place")).join(groups, "_row").groupBy("keep_id").agg(F.min("place").alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def exact_duplicates(spark, folder: str) -> DataFrame:

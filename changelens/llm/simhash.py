@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected_components
-from changelens.llm.texts import annotate, saved
+from changelens.llm.texts import annotate, numbered, saved
 
 BITS = 64
 #: Fingerprints looked at to choose partitions and thresholds; any choice finds the same links.
@@ -204,10 +204,15 @@ def near_duplicate_groups(
 def without_near_copies(
     docs: DataFrame, shingle: int = 3, distance: int = 2, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """``docs`` with the document of smallest id of each component, all columns as they are."""
-    groups = near_duplicate_groups(docs, shingle, distance, doc_id, text)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi")
+    """``docs`` with exactly one row of each component, that of smallest id, all columns as they are.
+
+    A missing id counts as the largest; of rows that repeat the smallest, any one stays.
+    """
+    rows = numbered(docs)
+    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
+    groups = near_duplicate_groups(rows.select(place.alias("_place"), F.col(text).alias("text")), shingle, distance, "_place", "text")
+    kept = groups.where(F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def document_fingerprints(spark, folder: str) -> DataFrame:

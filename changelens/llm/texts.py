@@ -46,6 +46,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as a written table with a column ``_row`` that tells all rows apart, also where ids repeat or are missing."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def in_tasks(df: DataFrame, work: Callable, schema: str | T.StructType) -> DataFrame:
     """``df.mapInArrow`` for functions of this library.
 
