@@ -10,6 +10,7 @@ other in document order.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -93,6 +94,30 @@ def read_documents(spark, folder: str) -> DataFrame:
     return rows.join(places, ["shard", "block"]).select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_ids(spark, folder: str, doc_id: int) -> DataFrame:
+    """``doc_id, ids`` of one stored document, a row for each time its id occurs.
+
+    Its place and offsets are found by select; no other boundaries are decoded.
+    """
+
+    def find(batches):
+        for batch in batches:
+            for block in range(batch.num_rows):
+                get = lambda name, i=block: batch.column(name)[i].as_py()
+                names, ends = EliasFano(get("doc_ids")), EliasFano(get("ends"))
+                at = bisect_left(names, doc_id)
+                while at < len(names) and names[at] == doc_id:
+                    place = at + get("unnamed")
+                    start = ends[place - 1] if place else 0
+                    ids = np.frombuffer(get("ids"), f"<u{get('width')}", ends[place] - start, start * get("width"))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([doc_id], pa.int64()), pa.array([ids.astype(np.int32)], pa.list_(pa.int32()))], names=["doc_id", "ids"]
+                    )
+                    at += 1
+
+    return in_tasks(spark.read.schema(BLOCK).parquet(folder), find, "doc_id bigint, ids array<int>")
+
+
 def document_tokens(spark, folder: str) -> DataFrame:
     """Write the token files of all documents, read them back, and report where each document lies."""
     target = fresh_folder(spark, "token-files")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from changelens.llm import (
-    decontamination, exact_dedup, language_id, line_dedup, packing, secrets, simhash, substring_dedup, token_file, tokens, toxicity,
+    decontamination, elias_fano, exact_dedup, language_id, line_dedup, packing, secrets, simhash, substring_dedup, token_file, tokens, toxicity,
 )
 from changelens.session import fresh_folder
 
@@ -91,6 +91,19 @@ def test_token_files_round_trip(spark, docs, texts, empty):
     assert token_file.read_documents(spark, none).count() == 0
 
 
+def test_single_documents_are_found_by_select(spark, texts):
+    values = np.cumsum(np.random.default_rng(8).integers(0, 90, 1500))
+    coded = elias_fano.EliasFano(elias_fano.encode(values))
+    assert [coded[i] for i in range(len(coded))] == coded.values().tolist() == values.tolist()
+    folder = fresh_folder(spark, "token-test")
+    rows = [(None, "no id"), *texts.items()]
+    token_file.write_tokens(spark.createDataFrame(rows, "doc_id bigint, text string"), folder)
+    want = ids_of(texts, 2)
+    for d in (min(texts), 126, max(texts)):
+        assert [r.ids for r in token_file.read_ids(spark, folder, d).collect()] == [want[d].tolist()]
+    assert token_file.read_ids(spark, folder, 7).count() == 0
+
+
 def test_packing_places_every_id_once_with_little_padding(docs, texts, empty):
     rows = packing.pack(docs).toPandas()
     for d, ids in ids_of(texts, 1).items():
