@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelens.llm.components import connected_components
-from changelens.llm.texts import LOWER, WHITE, SpanHasher, annotate, byte_view, mixed, saved, word_spans
+from changelens.llm.texts import LOWER, WHITE, SpanHasher, annotate, byte_view, discard, mixed, saved, word_spans
 
 #: Each size band ends at so many times its smallest size.
 BAND = 1.5
@@ -185,11 +185,15 @@ def similar_groups(
             yield [[len(s) for s in sets], ids[:, 0], ids[:, 1], lists_of([join_keys(s, percent) for s in sets])]
 
     prints = annotate(texts, "struct<n_shingles: bigint, id1: bigint, id2: bigint, keys: array<bigint>>", sign, keep=["doc_id"])
-    prints = saved(prints.select("row.doc_id", "found.*"), "set-keys")
-    sets = prints.where("n_shingles > 0").groupBy("id1", "id2").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
-    sets = saved(sets.select("*", F.monotonically_increasing_id().alias("node")), "distinct-sets")
-    groups = sets.drop("keys").join(candidate_groups(sets), "node")
-    groups = saved(groups, "candidate-sets")
+    # Keys take the most room, so they go as soon as the groups are known.
+    signed = saved(prints.select("row.doc_id", "found.*"), "set-keys")
+    prints = saved(signed.drop("keys"), "set-sizes")
+    keyed = signed.where("n_shingles > 0").groupBy("id1", "id2").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys"))
+    keyed = saved(keyed.select("*", F.monotonically_increasing_id().alias("node")), "distinct-set-keys")
+    discard(signed)
+    sets = saved(keyed.drop("keys"), "distinct-sets")
+    groups = saved(sets.join(candidate_groups(keyed), "node"), "candidate-sets")
+    discard(keyed)
 
     def hashed(columns: Iterator[pa.Array]):
         for column in columns:
@@ -202,7 +206,7 @@ def similar_groups(
     members = annotate(wanted, "struct<id1: bigint, id2: bigint, hashes: array<bigint>>", hashed, keep=[])
     members = members.select("found.*").join(groups, ["id1", "id2"]).groupBy("root", "node").agg(F.any_value("hashes").alias("hashes"))
     links = similar_links(saved(members, "candidate-shingles"), percent)
-    linked = saved(sets.drop("keys").join(connected_components(links), "node"), "linked-sets")
+    linked = saved(sets.join(connected_components(links), "node"), "linked-sets")
     components = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = saved(linked.join(components, "root").select("id1", "id2", "component_id"), "set-components")
     # Sets without links: the smallest id of the documents that hold them.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from changelens.session import fresh_folder
 RUN_BYTES = 2 << 20
 #: Removes a statement's shuffle files when it ends.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that this process wrote.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,7 +46,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         df.select("*").write.parquet(path)
     finally:
         settings.set(SHUFFLE_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _WRITTEN[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a large table that :func:`saved` wrote, once no later step reads it."""
+    context = table.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop(table))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def numbered(docs: DataFrame) -> DataFrame:
