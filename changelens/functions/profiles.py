@@ -65,8 +65,14 @@ _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse_json_field(c: Column, schema: T.DataType) -> Column:
-    """JSON text to a nested value; null stays null, one surplus trailing ``}`` is ignored."""
-    return F.from_json(c, schema)
+    """JSON text to a nested value, null if it is no such value; one surplus trailing ``}`` is ignored."""
+
+    def whole(text: Column) -> Column:
+        # Inside brackets the parser reads the text to its end.
+        documents = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+        return F.get(F.get(F.filter(F.array(documents), lambda found: F.size(found) == 1), 0), 0)
+
+    return F.coalesce(whole(c), whole(F.regexp_replace(c, r"\}\s*\z", "")))
 
 
 def is_json_object(c: Column) -> Column:

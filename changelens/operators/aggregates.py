@@ -346,6 +346,6 @@ def nested_top_terms(df: DataFrame, levels: Sequence[str], n: int) -> DataFrame:
 
 
 def control_options(df: DataFrame, col: str | Column, n: int = 10, prefix: str = "") -> DataFrame:
-    """Values offered by a list control: among the n values with most rows, those starting with ``prefix``."""
-    top = top_of(grouped_counts(df, col), n)
-    return top.where(F.col(VALUE).startswith(prefix)) if prefix else top
+    """Values offered by a list control: of those starting with ``prefix``, the n with most rows."""
+    value = F.col(col) if isinstance(col, str) else col
+    return top_of(grouped_counts(df.where(value.startswith(prefix)) if prefix else df, col), n)

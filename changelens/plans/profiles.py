@@ -35,8 +35,7 @@ def _lang() -> F.Column:
 def enrolment_rows(profiles: DataFrame) -> DataFrame:
     """Current enrolment rows with the profile parsed (null fields when unparsable)."""
     rows = I.current_rows(profiles, "regprc.anonymous_profile")
-    parsed = P.parse_json_field(F.col("profile"), P.PROFILE_TYPE)
-    return rows.withColumn("p", F.when(P.is_json_object(F.col("profile")), parsed))
+    return rows.withColumn("p", P.parse_json_field(F.col("profile"), P.PROFILE_TYPE))
 
 
 def pipeline_enrolment_profile(profiles: DataFrame, centers: DataFrame, doc_types: DataFrame) -> DataFrame:
@@ -110,13 +109,10 @@ def biometric_rows(rows: DataFrame, profile: str = "p", id_col: str = "id") -> D
 def identity_rows(profiles: DataFrame) -> DataFrame:
     """Current identity-repository rows with the pair parsed and both fingerprints."""
     rows = I.current_rows(profiles, "idrepo.anonymous_profile")
-    text = F.col("profile")
-    return rows.select(
-        "*",
-        P.parse_json_field(text, P.PAIR_TYPE).alias("pair"),
-        profile_fingerprint(F.get_json_object(text, "$.oldProfile")).alias("old_fp"),
-        profile_fingerprint(F.get_json_object(text, "$.newProfile")).alias("new_fp"),
-    )
+    # Parsed once, behind a one-element generator as in :func:`decode`.
+    rows = rows.select("*", F.explode(F.array(P.parse_json_field(F.col("profile"), P.PAIR_TYPE))).alias("pair"))
+    side = lambda name: F.when(F.col("pair").isNotNull(), profile_fingerprint(F.get_json_object("profile", f"$.{name}")))
+    return rows.select("*", side("oldProfile").alias("old_fp"), side("newProfile").alias("new_fp"))
 
 
 def surviving_identity_rows(rows: DataFrame, slices: int = 1024) -> DataFrame:

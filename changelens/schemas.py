@@ -178,9 +178,6 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-CORRUPT = "_unparsed"
-
-
 def envelope_type(row: T.DataType | None = None) -> T.StructType:
     """``{schema, payload}`` envelope with ``before``/``after`` of the given row type.
 
@@ -194,6 +191,4 @@ def envelope_type(row: T.DataType | None = None) -> T.StructType:
     ]
     if row is not None:
         fields = [T.StructField("before", row), T.StructField("after", row)] + fields
-    return T.StructType(
-        [T.StructField("payload", T.StructType(fields)), T.StructField(CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField("payload", T.StructType(fields))])

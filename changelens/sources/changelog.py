@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changelens.schemas import CORRUPT, TABLES, SourceTable, envelope_type
+from changelens.schemas import TABLES, SourceTable, envelope_type
 
 DEFAULT_PREFIX = "rpt"
 VALID_OPS = ("c", "u", "d", "r")
@@ -86,22 +86,22 @@ def decode(
     A record is valid when it is a tombstone, or JSON whose ``payload`` is an
     object with ``op`` in c/u/d/r and an object ``source``.
     """
-    env = F.from_json(
-        F.col("value"),
-        envelope_type(row_type if row_type is not None else (table.json_type() if table else None)),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    envelope = envelope_type(row_type if row_type is not None else (table.json_type() if table else None))
+    # Inside brackets the parser reads the text to its end, so nothing may follow the envelope.
+    documents = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), T.ArrayType(envelope))
     # The parse sits behind a one-element generator: the optimizer may not
     # push later filters on decoded fields below it, which would copy the
     # parse into every conjunct and run it several times per record.
-    parsed = records.select(*records.columns, F.explode(F.array(env)).alias("_env"))
-    p = F.col("_env.payload")
+    parsed = records.select(*records.columns, F.explode(F.array(documents)).alias("_documents"))
+    whole = (F.size("_documents") == 1) & F.rtrim("value", F.lit(" \t\r\n")).endswith("}")
+    p = F.when(whole, F.get("_documents", 0)["payload"])
     tomb = F.col("value").isNull()
+    is_json = F.get_json_object("value", "$").isNotNull() & (whole | ~F.ltrim("value", F.lit(" \t\r\n")).startswith("{"))
     op = p.getField("op")
     source = p.getField("source")
     reason = (
         F.when(tomb, F.lit(None))
-        .when(p.isNull() & F.get_json_object(F.col("value"), "$").isNull(), F.lit("not JSON"))
+        .when(p.isNull() & ~F.coalesce(is_json, F.lit(False)), F.lit("not JSON"))
         .when(p.isNull(), F.lit("payload null, missing or not an object"))
         .when(op.isNull() | ~op.isin(*VALID_OPS), F.lit("op missing or unknown"))
         .when(source.isNull(), F.lit("source missing"))

@@ -123,3 +123,20 @@ def test_age_band_edges(spark):
     df = spark.createDataFrame([(2021 - a,) for a in (0, 4, 5, 17, 18, 59, 60, -1)], "y int")
     got = [r[0] for r in df.select(P.age_group(F.col("y").cast("string"), F.lit("2021-01-01"))).collect()]
     assert got == ["0-5", "0-5", "5-18", "5-18", "18-60", "18-60", "60 and above", "60 and above"]
+
+
+def test_nothing_but_one_surplus_brace_may_follow_a_profile(spark):
+    from pyspark.sql import types as T
+
+    texts = ['{"a":1}', '{"a":1}}', '{"a":1}} ', '{"a":1}}}', '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "x", "", None, '"a"']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] and r[0].a for r in df.select(P.parse_json_field(F.col("t"), T._parse_datatype_string("a int"))).collect()]
+    assert got == [1, 1, 1] + [None] * 8
+
+
+def test_a_typed_prefix_finds_rare_options(spark):
+    from changelens.operators.aggregates import control_options
+
+    df = spark.createDataFrame([("north",)] * 3 + [("south",)] * 2 + [("sea",), ("Sea",), (None,)], "zone string")
+    assert [tuple(r) for r in control_options(df, "zone", 1).collect()] == [("north", 3)]
+    assert sorted(tuple(r) for r in control_options(df, "zone", 2, "s").collect()) == [("sea", 1), ("south", 2)]

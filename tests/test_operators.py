@@ -34,6 +34,17 @@ def test_latest_change_per_key_with_deletes_replays_and_dirt(spark):
     assert reasons == {9: "op missing or unknown", 10: "not JSON"}
 
 
+def test_nothing_may_follow_an_envelope(spark):
+    good = _rec(1, "k", "c")[5]
+    values = [good, f" {good}\n", good + " x", good + good, f"{good},{good}", good + "}", good + "]", "[1]", "{}", "null"]
+    df = spark.createDataFrame(
+        [("rpt.s.t", 0, i, dt.datetime(2026, 1, 1), "k", v) for i, v in enumerate(values)],
+        "topic string, partition int, offset long, timestamp timestamp, key string, value string",
+    )
+    reasons = [r.reason for r in decode(df).orderBy("offset").collect()]
+    assert reasons == [None] * 2 + ["not JSON"] * 5 + ["payload null, missing or not an object"] * 3
+
+
 def test_apply_changes_keeps_unchanged_and_replaces_whole_rows(spark):
     state = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")], "id string, n int, s string")
     changes = spark.createDataFrame(
