@@ -53,36 +53,28 @@ def profile_fingerprint(text: Column) -> Column:
     return F.sha2(canonical_json(text), 256)
 
 
-def surviving_rows(
-    rows: DataFrame,
-    row_id: Sequence[str],
-    order: Sequence[str],
-    old_fp: str,
-    new_fp: str,
-    slices: int = 1024,
-) -> DataFrame:
-    """Rows of ``rows`` that survive supersession (same columns).
+def fingerprint_events(rows: DataFrame, row_id: Sequence[str], order: Sequence[str], old_fp: str, new_fp: str) -> DataFrame:
+    """What each row does to its fingerprints: ``_d`` is -1 for a removal and 1 for an insert, which comes second.
+
+    Rows without a new profile do nothing.
+    """
+    held = rows.where(F.col(new_fp).isNotNull())
+    event = lambda fp, sub, d: held.select(*row_id, *order, F.col(fp).alias("_fp"), F.lit(sub).alias("_sub"), F.lit(d).alias("_d"))
+    return event(old_fp, 0, -1).where("_fp is not null").unionByName(event(new_fp, 1, 1))
+
+
+def superseded_rows(events: DataFrame, row_id: Sequence[str], order: Sequence[str], slices: int = 1024) -> DataFrame:
+    """``row_id`` and ``_fp`` of every insert that a removal takes back.
 
-    ``order`` sorts rows in log order (e.g. log position, partition, offset);
-    its first column must be numeric and is cut into ``slices`` equal ranges.
+    Each fingerprint is worked on by itself, so events of some fingerprints
+    suffice to know their rows. ``order`` sorts rows in log order; its first
+    column must be numeric and is cut into ``slices`` equal ranges.
     """
     o = [F.col(c) for c in order]
-    first = order[0]
-    lo, hi = rows.agg(F.min(first), F.max(first)).first()
-    if lo is None:
-        return rows
-    width = max(1, (int(hi) - int(lo)) // slices + 1)
-    slice_of = F.floor((F.col(first) - F.lit(int(lo))) / F.lit(width)).cast("int")
-
-    has_new = F.col(new_fp).isNotNull()
-    keyed = rows.withColumn("_slice", slice_of)
-    removals = keyed.where(has_new & F.col(old_fp).isNotNull()).select(
-        *row_id, *o, "_slice", F.col(old_fp).alias("_fp"), F.lit(0).alias("_sub"), F.lit(-1).alias("_d")
-    )
-    inserts = keyed.where(has_new).select(
-        *row_id, *o, "_slice", F.col(new_fp).alias("_fp"), F.lit(1).alias("_sub"), F.lit(1).alias("_d")
-    )
-    events = removals.unionByName(inserts)
+    lo, hi = events.agg(F.min(order[0]), F.max(order[0])).first()
+    lo, hi = int(lo or 0), int(hi or 0)
+    width = max(1, (hi - lo) // slices + 1)
+    events = events.withColumn("_slice", F.floor((F.col(order[0]) - F.lit(lo)) / F.lit(width)).cast("int"))
 
     # Local scans inside one (fingerprint, slice).
     local = Window.partitionBy("_fp", "_slice").orderBy(*o, "_sub").rowsBetween(
@@ -122,10 +114,22 @@ def surviving_rows(
         "_ins_before",
         (F.col("_removals") - F.greatest(F.lit(0), -F.col("_min_s"))).alias("_effective"),
     )
-    removed = (
+    return (
         scanned.where(F.col("_d") == 1)
         .join(per_fp, ["_fp", "_slice"])
         .where(F.col("_ins_before") + F.col("_ins_local") <= F.col("_effective"))
-        .select(*row_id)
+        .select(*row_id, "_fp")
     )
+
+
+def surviving_rows(
+    rows: DataFrame,
+    row_id: Sequence[str],
+    order: Sequence[str],
+    old_fp: str,
+    new_fp: str,
+    slices: int = 1024,
+) -> DataFrame:
+    """Rows of ``rows`` that survive supersession (same columns); see :func:`superseded_rows`."""
+    removed = superseded_rows(fingerprint_events(rows, row_id, order, old_fp, new_fp), row_id, order, slices)
     return rows.join(removed, list(row_id), "left_anti")
