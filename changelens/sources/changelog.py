@@ -30,25 +30,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_changelog(spark: SparkSession, fmt: str, options: dict[str, str], path: str | None = None) -> DataFrame:
-    """Batch read of a change log from a message bus or from files.
+#: Read a topic from its beginning, and fail rather than skip records that the bus no longer has.
+BUS_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "true"}
 
-    ``fmt="kafka"`` reads topics from the earliest offset (pass
-    ``subscribe`` / ``kafka.bootstrap.servers`` in ``options``) and casts key
-    and value to text; any file format must already have the record columns.
+
+def bus_records(messages: DataFrame) -> DataFrame:
+    """Messages of a bus, key and value as bytes, as change records."""
+    text = lambda c: F.col(c).cast("string").alias(c)
+    return messages.select("topic", "partition", "offset", "timestamp", text("key"), text("value"))
+
+
+def stream_changelog(spark: SparkSession, options: dict[str, str], fmt: str = "kafka") -> DataFrame:
+    """The change log as it arrives on a message bus, for any stream of this library.
+
+    ``options`` are those of the connector, such as ``subscribePattern`` and
+    ``kafka.bootstrap.servers``; they override ``BUS_OPTIONS``. The range of
+    offsets that a micro-batch takes is kept with the stream's progress.
     """
-    reader = spark.read.format(fmt).options(**options)
-    if fmt == "kafka":
-        df = reader.option("startingOffsets", "earliest").load()
-        return df.select(
-            "topic",
-            "partition",
-            "offset",
-            "timestamp",
-            F.col("key").cast("string").alias("key"),
-            F.col("value").cast("string").alias("value"),
-        )
-    return reader.load(path) if path else reader.load()
+    return bus_records(spark.readStream.format(fmt).options(**{**BUS_OPTIONS, **options}).load())
+
+
+def read_changelog(spark: SparkSession, options: dict[str, str], fmt: str = "kafka") -> DataFrame:
+    """What a message bus holds now; ``options`` as for :func:`stream_changelog`."""
+    return bus_records(spark.read.format(fmt).options(**{**BUS_OPTIONS, **options}).load())
 
 
 def topic_of(table: str, prefix: str = DEFAULT_PREFIX) -> str:

@@ -61,7 +61,7 @@ def apply_profile_changes(records: DataFrame, output: str, version: int, parts:
     changes = spark.read.schema(CHANGE).parquet(f"{staged}/latest")
 
     # An older record that arrives late changes nothing.
-    past = rows.read(version - 1, rows.touched(changes, "_key")).select(
+    past = rows.read(rows.latest(version), rows.touched(changes, "_key")).select(
         "_key", F.col("_offset").alias("past_offset"), F.col("old_fp").alias("past_old"), F.col("new_fp").alias("past_new")
     )
     turned = changes.join(past, "_key", "left").where("past_offset is null or _offset > past_offset")
@@ -70,7 +70,7 @@ def apply_profile_changes(records: DataFrame, output: str, version: int, parts:
 
     prints = turned.select(F.explode(F.array("old_fp", "new_fp", "past_old", "past_new")).alias("_fp")).where("_fp is not null").distinct()
     event_parts = events.touched(prints, "_fp")
-    before = events.read(version - 1, event_parts)
+    before = events.read(events.latest(version), event_parts)
     new = fingerprint_events(turned.where("not deleted"), ["_key"], ORDER, "old_fp", "new_fp").withColumn("removed", F.lit(False))
     held = before.join(turned.select("_key"), "_key", "left_anti").unionByName(new)
     removed = superseded_rows(held.join(prints, "_fp", "left_semi").drop("removed"), ["_key"], ORDER)
@@ -85,7 +85,7 @@ def apply_profile_changes(records: DataFrame, output: str, version: int, parts:
     fates = fate(events.read(version, event_parts))
     changed = fates.exceptAll(fate(before)).select("_key").union(turned.select("_key"))
     row_parts = rows.touched(changed, "_key")
-    kept = rows.read(version - 1, row_parts).join(turned.select("_key"), "_key", "left_anti")
+    kept = rows.read(rows.latest(version), row_parts).join(turned.select("_key"), "_key", "left_anti")
     current = kept.unionByName(turned.select(*kept.columns[:-1], F.lit(False).alias("superseded"))).join(fates, "_key", "left")
     rows.write(version, current.withColumn("superseded", F.coalesce("removed", "superseded")).select(kept.columns), row_parts, "_key")
 
