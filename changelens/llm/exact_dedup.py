@@ -72,12 +72,12 @@ def without_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     The same copy stays as in :func:`duplicate_groups`; of rows that repeat its
     id and length, any one.
     """
-    rows = numbered(docs)
-    groups = duplicate_groups(rows, "_row", text).select(F.col("doc_id").alias("_row"), "keep_id")
+    rows, row = numbered(docs)
+    groups = duplicate_groups(rows, row, text).select(F.col("doc_id").alias("row"), "keep_id")
     size = F.coalesce(F.length(text), F.lit(0))
-    place = F.struct((-size).alias("size"), F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
-    kept = rows.select("_row", place.alias("place")).join(groups, "_row").groupBy("keep_id").agg(F.min("place").alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    place = F.struct((-size).alias("size"), F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(row).alias("row"))
+    kept = rows.select(F.col(row).alias("row"), place.alias("place")).join(groups, "row").groupBy("keep_id").agg(F.min("place").alias("first"))
+    return rows.join(kept.select(F.col("first.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def exact_duplicates(spark, folder: str) -> DataFrame:

@@ -106,7 +106,8 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """``node, root`` of every set that keys connect with others, from ``node, keys``."""
     keys = sets.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(shared.select("key", "first"), "shared-keys")
+    # Merged at every size: the shared keys grow with the corpus, too.
+    shared = saved(shared.select("key", "first"), "shared-keys").hint("merge")
     return connected_components(keys.join(shared, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
@@ -121,7 +122,8 @@ def similar_links(members: DataFrame, percent: int) -> DataFrame:
     unit = 2 * (100 + percent)
     counts = members.groupBy("root").agg(F.count("*").alias("members"))
     shingles = members.select("root", F.explode("hashes").alias("hash")).groupBy("root", "hash").agg(F.count("*").alias("n"))
-    shingles = saved(shingles.join(counts, "root"), "group-shingles")
+    # What one set alone holds counts once, which needs no table.
+    shingles = saved(shingles.where("n > 1").join(counts, "root"), "group-shingles")
     common = saved(shingles.where("2 * n > members").groupBy("root").agg(F.collect_list("hash").alias("common")), "common-shingles")
     common_ones = F.coalesce("common", F.array().cast("array<bigint>"))
     apart = members.join(common, "root", "left").select(
@@ -139,10 +141,10 @@ def similar_links(members: DataFrame, percent: int) -> DataFrame:
     settled = apart_bounded.where(near & (F.col("node") != F.col("least.node"))).select(F.col("node").alias("a"), F.col("least.node").alias("b"))
 
     # The rest meets at shared differences, of which only the rarest that any partner needs are looked at.
-    rarity = F.least(F.col("n"), F.col("members") - F.col("n"))
+    rarity = F.coalesce(F.least(F.col("n"), F.col("members") - F.col("n")), F.lit(1))
     ranked = (
         apart_bounded.where("open_slack is not null").select("root", "node", F.explode("differences").alias("hash"))
-        .join(shingles, ["root", "hash"]).groupBy("root", "node").agg(F.array_sort(F.collect_list(F.struct(rarity.alias("n"), "hash"))).alias("ranked"))
+        .join(shingles, ["root", "hash"], "left").groupBy("root", "node").agg(F.array_sort(F.collect_list(F.struct(rarity.alias("n"), "hash"))).alias("ranked"))
     )
     placed = (
         ranked.join(apart_bounded.select("node", "slack", "open_slack", near.alias("near"), F.col("least.slack").alias("least_slack")), "node")

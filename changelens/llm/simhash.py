@@ -208,11 +208,11 @@ def without_near_copies(
 
     A missing id counts as the largest; of rows that repeat the smallest, any one stays.
     """
-    rows = numbered(docs)
-    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row")
-    groups = near_duplicate_groups(rows.select(place.alias("_place"), F.col(text).alias("text")), shingle, distance, "_place", "text")
-    kept = groups.where(F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    rows, row = numbered(docs)
+    place = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(row).alias("row"))
+    groups = near_duplicate_groups(rows.select(place.alias("place"), F.col(text).alias("text")), shingle, distance, "place", "text")
+    kept = groups.where(F.col("doc_id.row") == F.col("component_id.row")).select(F.col("doc_id.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def document_fingerprints(spark, folder: str) -> DataFrame:

@@ -58,9 +58,15 @@ def discard(table: DataFrame) -> None:
     path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` as a written table with a column ``_row`` that tells all rows apart, also where ids repeat or are missing."""
-    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` as a written table with one more column, and that column's name.
+
+    It tells all rows apart, also where ids repeat or are missing.
+    """
+    name = "_row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
 
 
 def in_tasks(df: DataFrame, work: Callable, schema: str | T.StructType) -> DataFrame:

@@ -184,8 +184,9 @@ def test_one_row_stays_of_rows_that_repeat_or_lack_an_id(spark, without_copies):
     rng = random.Random(6)
     a, b, c, d = (" ".join(f"w{rng.randrange(900)}" for _ in range(60)) for _ in range(4))
     rows = [(1, a), (1, a), (2, a), (1, b), (None, c), (None, c), (None, d), (None, b)]
-    kept = without_copies(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
-    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (1, b), (None, c), (None, d)], key=str)
+    rows = [(*r, "own", "row") for r in rows]
+    kept = without_copies(spark.createDataFrame(rows, "doc_id bigint, text string, _row string, row string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(*r, "own", "row") for r in [(1, a), (1, b), (None, c), (None, d)]], key=str)
 
 
 def test_benchmark_passages(spark, docs, texts, empty):
