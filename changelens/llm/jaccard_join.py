@@ -30,6 +30,8 @@ from changelens.llm.texts import LOWER, WHITE, SpanHasher, annotate, byte_view,
 BAND = 1.5
 #: 64-bit words in each part of a sketch. One of them may differ and is left out of each key.
 WORDS = 4
+#: Ids of candidate texts are broadcast up to so many bytes; beyond, the texts are shuffled to them.
+BROADCAST_BYTES = 64 << 20
 _SALTS = mixed(np.arange(1, 65, dtype=np.uint64))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -106,8 +108,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """``node, root`` of every set that keys connect with others, from ``node, keys``."""
     keys = sets.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-    # Merged at every size: the shared keys grow with the corpus, too.
-    shared = saved(shared.select("key", "first"), "shared-keys").hint("merge")
+    shared = saved(shared.select("key", "first"), "shared-keys")
     return connected_components(keys.join(shared, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
@@ -204,7 +205,10 @@ def similar_groups(
             yield [ids[:, 0], ids[:, 1], lists_of(found)]
 
     # One text for each set; an id that several texts share brings more, which the set's own id sorts out.
-    wanted = texts.join(groups.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    ids = groups.select("first_id").distinct()
+    size = ids.agg(F.sum(16 + F.coalesce(F.octet_length(F.col("first_id").cast("string")), F.lit(0)))).first()[0] or 0
+    ids = F.broadcast(ids) if size <= BROADCAST_BYTES else ids
+    wanted = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     members = annotate(wanted, "struct<id1: bigint, id2: bigint, hashes: array<bigint>>", hashed, keep=[])
     members = members.select("found.*").join(groups, ["id1", "id2"]).groupBy("root", "node").agg(F.any_value("hashes").alias("hashes"))
     links = similar_links(saved(members, "candidate-shingles"), percent)
