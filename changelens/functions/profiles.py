@@ -13,7 +13,7 @@ row (higher-order functions over arrays); nothing shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -127,6 +127,11 @@ def _mean(arr: Column, field: str) -> Column:
     return F.when(F.size(arr) > 0, total / F.size(arr)).otherwise(F.lit(0.0))
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def biometric_summary(captures: Column) -> Column:
     """Captures to one entry per distinct type, in first-appearance order.
 
@@ -135,23 +140,24 @@ def biometric_summary(captures: Column) -> Column:
     ``digital_id`` / ``serial_no`` of the type's first capture, valid or not.
     Types compare case-sensitively; captures without a type are skipped.
     """
-    caps = F.transform(captures, capture_fields)
-    types = F.array_distinct(F.filter(F.transform(caps, lambda c: c["type"]), lambda t: t.isNotNull()))
 
-    def per_type(t: Column) -> Column:
-        group = F.filter(caps, lambda c: c["type"] == t)
-        valid = F.filter(group, lambda c: c["valid"])
+    def entry(t: Column, group: Column) -> Column:
         first = F.get(group, 0)
-        return F.struct(
+        means = lambda valid: F.struct(_mean(valid, "quality").alias("quality"), _mean(valid, "attempts").alias("attempts"))
+        return _bound(_bound(F.filter(group, lambda c: c["valid"]), means), lambda mean: F.struct(
             t.alias("type"),
-            _mean(valid, "quality").alias("quality"),
-            _mean(valid, "attempts").alias("attempts"),
+            mean["quality"].alias("quality"),
+            mean["attempts"].alias("attempts"),
             F.size(group).alias("captures"),
             first["digital_id"].alias("digital_id"),
             device_serial(first["digital_id"]).alias("serial_no"),
-        )
+        ))
+
+    def entries(caps: Column) -> Column:
+        types = F.array_distinct(F.filter(F.transform(caps, lambda c: c["type"]), lambda t: t.isNotNull()))
+        return F.transform(types, lambda t: _bound(F.filter(caps, lambda c: c["type"] == t), lambda group: entry(t, group)))
 
-    return F.transform(types, per_type)
+    return _bound(F.transform(captures, capture_fields), entries)
 
 
 def biometric_map(captures: Column) -> Column:

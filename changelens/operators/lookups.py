@@ -95,6 +95,9 @@ def lookup_array(
     array gives an empty array and a null array gives null.  ``extra_on``
     adds scalar key parts (with defaults) shared by every element, such as the
     row's language.  Rows are identified by ``row_key`` (unique per row).
+
+    The first element of an array carries the row's other columns, so they
+    travel once and need no second pass over ``df``.
     """
     arr = F.col(array_col) if isinstance(array_col, str) else array_col
     dim_col, out_name = output
@@ -102,17 +105,23 @@ def lookup_array(
     for i, (f, _, default) in enumerate(extra_on):
         fc = F.col(f) if isinstance(f, str) else f
         scalars.append((F.coalesce(fc, F.lit(default)) if default is not None else fc).alias(f"_ls{i}"))
-    elems = df.select(*row_key, *scalars, F.posexplode(arr).alias("_pos", "_code"))
+    carried = [c for c in df.columns if c not in row_key and c != out_name]
+    elems = df.select("*", *scalars, arr.alias("_codes")).select("*", F.posexplode_outer("_codes").alias("_pos", "_code"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    elems = elems.select(
+        *row_key, *[F.when(first, F.col(f"`{c}`")).alias(c) for c in carried], *[f"_ls{i}" for i in range(len(scalars))],
+        F.when(first, F.col("_codes").isNotNull()).alias("_listed"), "_pos", "_code",
+    )
     on = [("_code", dim_key)] + [(f"_ls{i}", d) for i, (_, d, _) in enumerate(extra_on)]
     named = lookup(elems, dim, on, {dim_col: "_name"})
-    regrouped = named.groupBy(*row_key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_pos"), F.col("_name")))).alias("_pairs")
-    )
-    out = df.join(regrouped, list(row_key), "left")
-    value = F.when(arr.isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.transform(F.col("_pairs"), lambda x: x["_name"]), F.array().cast("array<string>"))
+    pairs = F.collect_list(F.when(F.col("_pos").isNotNull(), F.struct("_pos", "_name")))
+    rows = named.groupBy(*row_key).agg(
+        *[F.any_value(F.col(f"`{c}`"), F.lit(True)).alias(c) for c in carried],
+        F.any_value("_listed", F.lit(True)).alias("_listed"),
+        F.array_sort(pairs).alias("_pairs"),
     )
-    return out.withColumn(out_name, value).drop("_pairs")
+    names = F.when(F.col("_listed"), F.transform("_pairs", lambda x: x["_name"]))
+    return rows.select(*[f"`{c}`" for c in df.columns if c != out_name], names.alias(out_name))
 
 
 def lookup_overlay(

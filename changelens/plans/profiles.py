@@ -209,27 +209,22 @@ def device_quality(rows: DataFrame, n: int = 10, types=DEVICE_TYPES, approximate
     number of distinct quality values) or, with ``approximate``, from
     ``percentile_approx`` with a rank error far below 1% of the group size.
     """
-    per_row = device_quality_rows(rows, types)
-
-    def med(c):
-        return F.percentile_approx(c, 0.5, 10000).cast("double") if approximate else F.median(c)
-
-    groups = (
-        per_row.where(F.col("serial_no").isNotNull())
-        .groupBy("type", "serial_no")
-        .agg(med(F.col("quality")).alias("median_quality"), F.count(F.lit(1)).alias("rows"))
-    )
+    per_row = device_quality_rows(rows, types).where(F.col("serial_no").isNotNull())
+    if approximate:
+        weighed, median, size = per_row, F.percentile_approx("quality", 0.5, 10000).cast("double"), F.count(F.lit(1))
+    else:
+        # Equal values are counted first: both rankings below then start from the same small table.
+        weighed = per_row.groupBy("type", "serial_no", "quality").agg(F.count(F.lit(1)).alias("n"))
+        median, size = F.percentile("quality", 0.5, F.col("n")), F.sum("n")
+    measures = [median.alias("median_quality"), size.alias("rows")]
+    groups = weighed.groupBy("type", "serial_no").agg(*measures)
     top = A.top_n_per_group(
         groups, ["type"], [F.desc("median_quality"), F.asc("serial_no")], n, "serial_no"
     )
     kept = top.select("type", "serial_no", F.lit(False).alias("is_other"), "median_quality", "rows")
-    marks = F.broadcast(top.select("type", "serial_no", F.lit(True).alias("_top")))
+    marks = F.broadcast(top.select("type", "serial_no"))
     rest = (
-        per_row.where(F.col("serial_no").isNotNull())
-        .join(marks, ["type", "serial_no"], "left")
-        .where(F.col("_top").isNull())
-        .groupBy("type")
-        .agg(med(F.col("quality")).alias("median_quality"), F.count(F.lit(1)).alias("rows"))
+        weighed.join(marks, ["type", "serial_no"], "left_anti").groupBy("type").agg(*measures)
         .select("type", F.lit(None).cast("string").alias("serial_no"), F.lit(True).alias("is_other"), "median_quality", "rows")
     )
     return kept.unionByName(rest)

@@ -71,6 +71,15 @@ def test_lookup_array_keeps_order_duplicates_and_misses(spark):
     assert got == {"r1": ["x", "y", "x", None], "r2": [], "r3": None}
 
 
+def test_lookup_array_reads_its_rows_once_and_keeps_their_columns(spark, tmp_path):
+    spark.createDataFrame([("r1", ["X", "Y"], None, 1), ("r2", None, "n", 2)], "k string, codes array<string>, note string, `a.b` int").write.parquet(str(tmp_path / "rows"))
+    dim = spark.createDataFrame([("X", "x")], "code string, name string")
+    out = lookup_array(spark.read.parquet(str(tmp_path / "rows")), dim, ["k"], "codes", "code", ("name", "names"))
+    assert sorted(map(tuple, out.collect())) == [("r1", ["X", "Y"], None, 1, ["x", None]), ("r2", None, "n", 2, None)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
+
+
 def test_lookup_as_of(spark):
     t = lambda h: dt.datetime(2026, 1, 1, h)
     changes = spark.createDataFrame(
