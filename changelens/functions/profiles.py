@@ -127,7 +127,7 @@ def _mean(arr: Column, field: str) -> Column:
     return F.when(F.size(arr) > 0, total / F.size(arr)).otherwise(F.lit(0.0))
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` worked out once however often ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), 0)
 
@@ -144,7 +144,7 @@ def biometric_summary(captures: Column) -> Column:
     def entry(t: Column, group: Column) -> Column:
         first = F.get(group, 0)
         means = lambda valid: F.struct(_mean(valid, "quality").alias("quality"), _mean(valid, "attempts").alias("attempts"))
-        return _bound(_bound(F.filter(group, lambda c: c["valid"]), means), lambda mean: F.struct(
+        return bound(bound(F.filter(group, lambda c: c["valid"]), means), lambda mean: F.struct(
             t.alias("type"),
             mean["quality"].alias("quality"),
             mean["attempts"].alias("attempts"),
@@ -155,9 +155,9 @@ def biometric_summary(captures: Column) -> Column:
 
     def entries(caps: Column) -> Column:
         types = F.array_distinct(F.filter(F.transform(caps, lambda c: c["type"]), lambda t: t.isNotNull()))
-        return F.transform(types, lambda t: _bound(F.filter(caps, lambda c: c["type"] == t), lambda group: entry(t, group)))
+        return F.transform(types, lambda t: bound(F.filter(caps, lambda c: c["type"] == t), lambda group: entry(t, group)))
 
-    return _bound(F.transform(captures, capture_fields), entries)
+    return bound(F.transform(captures, capture_fields), entries)
 
 
 def biometric_map(captures: Column) -> Column:

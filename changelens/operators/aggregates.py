@@ -128,6 +128,26 @@ def array_terms(df: DataFrame, array_col: str | Column, n: int) -> DataFrame:
     return kept.unionByName(rest)
 
 
+def terms_per_group(df: DataFrame, groups: Sequence[str], values: str | Column, n: int | Column) -> DataFrame:
+    """A separate :func:`array_terms` for every group: ``groups, value, is_other, count``.
+
+    ``n`` may depend on the group. Rows with equal values are counted before
+    anything is ranked, so later steps follow the number of distinct values.
+    """
+    distinct = F.array_sort(F.filter(F.array_distinct(_c(values)), lambda v: v.isNotNull()))
+    sets = df.select(*groups, distinct.alias("_vals")).where(F.size("_vals") > 0)
+    sets = sets.groupBy(*groups, "_vals").agg(F.count(F.lit(1)).alias(COUNT))
+    counts = sets.select(*groups, F.explode("_vals").alias(VALUE), COUNT).groupBy(*groups, VALUE).agg(F.sum(COUNT).alias(COUNT))
+    top = top_n_per_group(counts, groups, [F.desc(COUNT), F.asc(VALUE)], n, VALUE)
+    listed = top.groupBy(*groups).agg(F.collect_list(VALUE).alias("_top"))
+    rest = (
+        sets.join(listed, list(groups)).where(~F.arrays_overlap("_vals", "_top"))
+        .groupBy(*groups).agg(F.sum(COUNT).alias(COUNT))
+        .select(*groups, F.lit(None).cast(counts.schema[VALUE].dataType).alias(VALUE), F.lit(True).alias(IS_OTHER), COUNT)
+    )
+    return top.select(*groups, VALUE, F.lit(False).alias(IS_OTHER), COUNT).unionByName(rest)
+
+
 def filter_buckets(df: DataFrame, labelled: Sequence[tuple[str, Column]], name: str = "bucket") -> DataFrame:
     """One row per labelled predicate, always present (count may be 0); buckets may overlap."""
     one = count_metrics(df, {f"_b{i}": p for i, (_, p) in enumerate(labelled)})
@@ -139,11 +159,13 @@ def filter_buckets(df: DataFrame, labelled: Sequence[tuple[str, Column]], name:
 
 
 def period_of(ts: str | Column, unit: str) -> Column:
-    """Bucket start (a date) of an instant for ``day`` or ``week`` buckets."""
+    """Bucket start (a date) of an instant for ``day``, ``week`` or ``month`` buckets."""
     if unit == "day":
         return F.to_date(_c(ts))
     if unit == "week":
         return week_start(_c(ts))
+    if unit == "month":
+        return F.to_date(F.date_trunc("month", _c(ts)))
     raise ValueError(f"unsupported interval {unit!r}")
 
 
@@ -294,7 +316,7 @@ def top_terms_trend(
 
 
 def top_n_per_group(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int, salt_on: str, buckets: int = 64
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int | Column, salt_on: str, buckets: int = 64
 ) -> DataFrame:
     """Keep the first n rows of each group under ``order``, salted against hot groups.
 

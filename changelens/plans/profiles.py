@@ -9,10 +9,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelens.functions import profiles as P
+from changelens.functions.documents import PROFILE_FUNCTIONS, apply_at_paths
 from changelens.operators import aggregates as A
 from changelens.operators.lookups import lookup_array, lookup_overlay, lookup_with_defaults
 from changelens.operators.supersession import profile_fingerprint, surviving_rows
@@ -23,6 +27,9 @@ from changelens.sources.changelog import read_table
 LANG = I.PREFERRED_LANGUAGE
 # Biometric types of the device-quality report, compared case-sensitively.
 DEVICE_TYPES = ("Iris", "Face", "Finger")
+# What is normalised in an identity pair, and by which functions, unless a site chooses otherwise.
+PAIR_PATHS = ("oldProfile", "newProfile")
+DEFAULT_FUNCTIONS = ("biometrics", "age", "channel", "process", "location")
 
 
 def _lang() -> F.Column:
@@ -234,6 +241,19 @@ def profile_controls(rows: DataFrame, n: int = 10, prefix: str = "") -> DataFram
     return A.control_options(rows, P.hierarchy_level(F.col("pair.newProfile.location"), 1), n, prefix)
 
 
+def with_functions_applied(
+    rows: DataFrame, paths: Sequence[str] = PAIR_PATHS, functions: Sequence[str] = DEFAULT_FUNCTIONS
+) -> DataFrame:
+    """``id, profile_json``: profile texts with named functions applied to the parts at ``paths``.
+
+    All other members stay as they are. An unparsable profile gives null.
+    """
+    document = P.parse_json_field(F.col("profile"), T.MapType(T.StringType(), T.VariantType()))
+    parsed = rows.select("id", F.explode(F.array(document)).alias("document"))
+    changed = apply_at_paths(parsed, "document", paths, [PROFILE_FUNCTIONS[f] for f in functions])
+    return changed.select("id", F.to_json("document").alias("profile_json"))
+
+
 def profile_updates(profiles: DataFrame) -> DataFrame:
     """How often an update replaced one value of a profile attribute by another (null counts as a value).
 
@@ -346,6 +366,14 @@ def report_profile_controls(spark: SparkSession, folder: str, prefix: str = "",
     return profile_controls(_surviving(spark, folder), n, prefix)
 
 
+def apply_profile_functions(
+    spark: SparkSession, folder: str, paths: Sequence[str] = PAIR_PATHS, functions: Sequence[str] = DEFAULT_FUNCTIONS
+) -> DataFrame:
+    """Identity profiles as JSON, normalised by chosen functions at chosen places."""
+    rows = I.current_rows(_read(spark, folder, "profile_changes"), "idrepo.anonymous_profile", columns=["id", "profile"])
+    return with_functions_applied(rows, paths, functions)
+
+
 def report_profile_updates(spark: SparkSession, folder: str) -> DataFrame:
     """What identity updates change: old and new value per profile attribute, with counts and shares."""
     return profile_updates(_read(spark, folder, "profile_changes"))
