@@ -15,8 +15,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from changelens.llm.texts import annotate, saved
+from changelens.llm.texts import in_tasks, runs, saved
 from changelens.session import fresh_folder
 
 
@@ -47,7 +49,7 @@ RULES = (
 )
 
 FINDING = "array<struct<start: bigint, `end`: bigint>>"
-EMPTY_LEDGER = f"blob string, kind string, version int, spans {FINDING}"
+PAIR = f"blob string, kind string, version int, spans {FINDING}"
 
 
 def find_secrets(text: str | None, rules: Sequence[Rule]) -> list[list[dict]]:
@@ -92,27 +94,24 @@ def scan_with_ledger(
         .groupBy("blob").agg(F.collect_set("kind").alias("kinds"))
     )
     blobs = rows.select("blob", "text").dropDuplicates(["blob"])
-    open_pairs = (
+    open_blobs = (
         blobs.join(done, "blob", "left")
         .withColumn("kinds", F.coalesce("kinds", F.array().cast("array<string>")))
         .where(F.size("kinds") < len(rules))
     )
-    fields = "struct<" + ", ".join(f"`{r.kind}`: {FINDING}" for r in rules) + ">"
-
-    def scan(texts):
-        for column in texts:
-            found = [find_secrets(t, rules) for t in column.to_pylist()]
-            yield [list(c) for c in zip(*found, strict=True)]
-
-    scanned = annotate(open_pairs, fields, scan, keep=["blob", "kinds"])
-    fresh = scanned.select(
-        "row.blob", "row.kinds",
-        F.explode(F.array(*[
-            F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"), F.col(f"found.`{r.kind}`").alias("spans"))
-            for r in rules
-        ])).alias("pair"),
-    ).where(~F.array_contains("kinds", F.col("pair.kind")))
-    fresh.select("blob", "pair.*").write.mode("append").parquet(ledger)
+    pair_type = T._parse_datatype_string(PAIR)
+    arrow = to_arrow_schema(pair_type)
+
+    def scan(batches):
+        for run in runs(batches, "text"):
+            pairs = []
+            for blob, body, kinds in zip(*(run.column(c).to_pylist() for c in ("blob", "text", "kinds")), strict=True):
+                missing = [r for r in rules if r.kind not in kinds]
+                for rule, spans in zip(missing, find_secrets(body, missing), strict=True):
+                    pairs.append({"blob": blob, "kind": rule.kind, "version": rule.version, "spans": spans})
+            yield pa.RecordBatch.from_pylist(pairs, schema=arrow)
+
+    in_tasks(open_blobs, scan, pair_type).write.mode("append").parquet(ledger)
 
     hits = (
         ledger_table(spark, ledger).where(F.size("spans") > 0)
@@ -132,8 +131,8 @@ def ledger_table(spark, ledger: str) -> DataFrame:
     """The ledger as it stands; empty if nothing was written there yet."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger)
     if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.schema(EMPTY_LEDGER).parquet(ledger)
-    return spark.createDataFrame([], EMPTY_LEDGER)
+        return spark.read.schema(PAIR).parquet(ledger)
+    return spark.createDataFrame([], PAIR)
 
 
 def _ordered(found: DataFrame, kind: str, place: int):

@@ -6,6 +6,7 @@ import itertools
 import random
 import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -69,6 +70,31 @@ def test_secrets_are_found_once_per_blob_and_rule(spark, tmp_path):
     assert secrets.scan_with_ledger(more, ledger).count() == len(rows) + 1
     assert secrets.ledger_table(spark, ledger).count() == before + len(secrets.RULES)
 
+    # A new version of one rule runs alone: the others would fail here, were they to run on known texts.
+    assign, *others = secrets.RULES
+    changed = [replace(assign, version=2, least=13), *(replace(r, pattern=b"(") for r in others)]
+    found = {r.path: {k: [(s.start, s.end) for s in v] for k, v in r.findings.items()} for r in secrets.scan_with_ledger(versions, ledger, changed).collect()}
+    assert found == {"a": {}, "b": {}, "c": {}, None: {"access": [(0, 18)], "hex": [(19, 35)]}, "d": {}}
+    assert secrets.ledger_table(spark, ledger).count() == before + len(secrets.RULES) + 4
+
+
+def test_secret_digests_match_plain_search(spark, small_dir):
+    kinds = {
+        "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
+    want = {}
+    for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect():
+        spans = []
+        for place, (kind, (pattern, group, least)) in enumerate(kinds.items()):
+            spans += [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, r.text or "") if len(m[group]) >= least]
+        listed = ",".join(s for _, _, s in sorted(spans))
+        counts = [sum(p == place for _, p, _ in spans) for place in range(3)]
+        want[r.doc_id] = (r.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+    got = {r.doc_id: tuple(r)[:6] for r in secrets.document_secrets(spark, small_dir).collect()}
+    assert got == want
+
 
 def ids_of(texts, end):
     from tokenizers import Tokenizer
