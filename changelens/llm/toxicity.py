@@ -3,10 +3,9 @@
 A word's vector is the sum of hashed embeddings of the whole word and of its
 openings, so inflected and compound forms share evidence. Filters of several
 widths slide over the words, each keeps its strongest response in the text,
-and a logistic layer weighs those. The network is trained in numpy on a
-bounded sample of labelled texts. A threshold for each language, which is
-guessed from the words alone, is folded into the score, so 0.5 is always the
-limit.
+and a logistic layer weighs those. The network learns from all labelled texts
+in the tasks that read them. A threshold for each language, which is guessed
+from the words alone, is folded into the score, so 0.5 is always the limit.
 """
 
 from __future__ import annotations
@@ -20,18 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelens.llm.language_id import held_out
-from changelens.llm.texts import LOWER, SpanHasher, annotate, byte_set, byte_view, runs, word_spans
+from changelens.llm.texts import LOWER, SpanHasher, annotate, byte_set, byte_view, discard, in_tasks, runs, saved, word_spans
 
 NOT_LETTERS = byte_set(lambda b: not (97 <= b <= 122 or b >= 128))
 BUCKETS = 1 << 18
 #: Bytes of a word that its further embeddings cover, besides the whole word.
 OPENINGS = (4, 6)
 DIMENSIONS, FILTERS, WIDTHS = 8, 8, (1, 2, 3)
-#: Most texts of each label to learn from, and the longest that may be among them, in characters.
-MAX_PER_LABEL, MAX_CHARACTERS = 4_000, 30_000
-EPOCHS, RATE, BATCH = 6, 0.02, 64
-#: One sampled text in so many is left to the thresholds and not trained on.
-CALIBRATION = 5
+EPOCHS, RATE, BATCH = 3, 0.02, 64
+#: Steps of a logit between which thresholds do not tell.
+GRID = 100
+#: Up to so many labels are broadcast to the texts; beyond, both are shuffled once.
+BROADCAST_LABELS = 2_000_000
 
 
 def word_buckets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,121 +79,197 @@ class ToxicityModel:
         total = np.concatenate([np.zeros((1, self.languages.shape[1])), np.cumsum(self.languages[words[:, 0]], axis=0, dtype=np.float64)])
         return (total[first[1:]] - total[first[:-1]]).argmax(axis=1)
 
+    def logits(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return (self.responses(words, first)[0] @ self.weights + self.bias).astype(float)
+
     def scores(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        logits = self.responses(words, first)[0] @ self.weights + self.bias
-        return sigmoid(logits - self.shifts[self.language(words, first)])
+        return sigmoid(self.logits(words, first) - self.shifts[self.language(words, first)])
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def log_odds(words: np.ndarray, first: np.ndarray, chosen: np.ndarray, smooth: float = 1.0) -> np.ndarray:
-    """How much likelier each bucket is to occur in the chosen texts than in the others."""
-    seen = np.zeros((2, BUCKETS))
-    for text, yes in enumerate(chosen.tolist()):
-        seen[int(yes), np.unique(words[first[text] : first[text + 1]])] += 1
-    odds = np.log((seen[1] + smooth) / (chosen.sum() + smooth)) - np.log((seen[0] + smooth) / ((~chosen).sum() + smooth))
-    return np.where(seen.sum(axis=0) > 0, odds, 0).astype(np.float32)
-
-
-def train_network(words: np.ndarray, first: np.ndarray, toxic: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Gradient descent; only the words at which a filter responds most get a gradient.
-
-    One dimension starts as the words' log-odds, which gives the filters
-    something to find from the first step on.
-    """
+def log_odds(seen: np.ndarray, texts: int, others: np.ndarray, other_texts: int, smooth: float = 2.0) -> np.ndarray:
+    """How much likelier each bucket is to occur in some texts than in others, from the numbers of texts that hold it."""
+    if not texts or not other_texts:
+        return np.zeros(len(seen), np.float32)
+    share = texts / (texts + other_texts)
+    return np.log((seen + smooth * share) / texts * other_texts / (others + smooth * (1 - share))).astype(np.float32)
+
+
+def count_words(texts: DataFrame) -> dict[str, np.ndarray]:
+    """Texts that hold each bucket, and at the end all texts, for ``toxic``, ``clean`` and each ``lang:`` name."""
+
+    def work(batches: Iterator[pa.RecordBatch]):
+        seen: dict[str, np.ndarray] = {}
+
+        def add(kind: str, chosen: np.ndarray, pairs: np.ndarray) -> None:
+            held = pairs[chosen[pairs // BUCKETS]] % BUCKETS
+            counts = seen.setdefault(kind, np.zeros(BUCKETS + 1, np.int64))
+            counts[:-1] += np.bincount(held, minlength=BUCKETS)
+            counts[-1] += chosen.sum()
+
+        for run in runs(batches, "text"):
+            words, first = word_buckets(run.column("text"))
+            pairs = np.repeat(np.arange(run.num_rows), np.diff(first))[:, None] * BUCKETS + words
+            toxic, whole = run.column("toxic").to_numpy(zero_copy_only=False).astype(bool), np.unique(pairs[:, 0])
+            pairs = np.unique(pairs)
+            add("toxic", toxic, pairs)
+            add("clean", ~toxic, pairs)
+            names = np.array([n or "" for n in run.column("lang").to_pylist()])
+            for name in set(names.tolist()):
+                add(f"lang:{name}", names == name, whole)
+        for kind, counts in seen.items():
+            held = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([kind] * len(held), pa.string()), pa.array(held.astype(np.int32)), pa.array(counts[held])], names=["kind", "bucket", "n"]
+            )
+
+    counted = in_tasks(texts.select("text", "toxic", "lang"), work, "kind string, bucket int, n bigint")
+    # At most as many rows as the model has weights for words.
+    found = counted.groupBy("kind", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    kinds, bucket, n = found["kind"].to_numpy().astype(str), found["bucket"].to_numpy(), found["n"].to_numpy()
+    out = {}
+    for kind in sorted(set(kinds.tolist())):
+        out[kind] = np.zeros(BUCKETS + 1, np.int64)
+        out[kind][bucket[kinds == kind]] = n[kinds == kind]
+    return out
+
+
+def first_model(counts: dict[str, np.ndarray], seed: int = 7) -> ToxicityModel:
+    """A network whose first dimension is the words' log-odds, which gives the filters something to find from the first step on."""
     rng = np.random.default_rng(seed)
+    toxic, clean = counts["toxic"], counts["clean"]
     vectors = rng.normal(0, 0.01, (BUCKETS, DIMENSIONS)).astype(np.float32)
-    vectors[:, 0] = np.clip(log_odds(words, first, toxic), -4, 4) / 3
+    vectors[:, 0] = np.clip(log_odds(toxic[:-1], toxic[-1], clean[:-1], clean[-1]), -4, 4) / 3
     filters = [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS]
     for f in filters:
         f[:, 0] = np.abs(f[:, 0]) + 0.5 / len(f)
     size = FILTERS * len(WIDTHS)
-    model = ToxicityModel(vectors, filters, np.full(size, 1 / size, np.float32), -2.0, np.zeros((BUCKETS, 1), np.float32), np.zeros(1))
-    weight = np.where(toxic, len(toxic) / (2 * max(1, toxic.sum())), len(toxic) / (2 * max(1, (~toxic).sum())))
+    spoken = [n for kind, n in counts.items() if kind.startswith("lang:")]
+    every = np.sum(spoken, axis=0)
+    languages = np.stack([log_odds(n[:-1], n[-1], (every - n)[:-1], (every - n)[-1]) for n in spoken], axis=1)
+    return ToxicityModel(vectors, filters, np.full(size, 1 / size, np.float32), -2.0, languages, np.zeros(len(spoken)))
+
+
+def packed(model: ToxicityModel) -> np.ndarray:
+    """A copy of all that the network learns, in rows of ``DIMENSIONS`` numbers; the words come first."""
+    rest = np.concatenate([*[f.ravel() for f in model.filters], model.weights, [model.bias]])
+    rest = np.append(rest, np.zeros(-len(rest) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+    return np.concatenate([model.vectors, rest]).astype(np.float32)
+
+
+def unpack(model: ToxicityModel, rows: np.ndarray) -> None:
+    model.vectors, rest, at = rows[:BUCKETS], rows[BUCKETS:].ravel(), 0
+    for i, f in enumerate(model.filters):
+        model.filters[i] = rest[at : at + f.size].reshape(f.shape)
+        at += f.size
+    model.weights, model.bias = rest[at : at + len(model.weights)], float(rest[at + len(model.weights)])
+
+
+def descend(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: np.ndarray, weight: np.ndarray, rate: float) -> None:
+    """One step of gradient descent; only the words at which a filter responds most get a gradient."""
+    top, at = model.responses(words, first)
+    error = (sigmoid(top @ model.weights + model.bias) - toxic) * weight
+    back = (error[:, None] * model.weights).astype(np.float32)
+    model.weights -= rate * (error @ top / len(toxic)).astype(np.float32)
+    model.bias -= rate * float(error.mean())
+    for k, f in enumerate(model.filters):
+        text, column = np.nonzero(at[:, k * FILTERS : (k + 1) * FILTERS] >= 0)
+        place, pull = at[text, k * FILTERS + column], back[text, k * FILTERS + column]
+        for step in range(len(f)):
+            vector = model.vectors[words[place + step]].sum(axis=1)
+            gradient = np.zeros_like(f[step])
+            np.add.at(gradient.T, column, pull[:, None] * vector)
+            change = rate * pull[:, None] * f[step][:, column].T / len(toxic)
+            f[step] -= rate * gradient / len(toxic)
+            for slot in range(words.shape[1]):
+                np.subtract.at(model.vectors, words[place + step, slot], change)
+
+
+def train_network(texts: DataFrame, model: ToxicityModel, shares: tuple[float, float]) -> None:
+    """Each task learns from all its texts, then what the tasks changed is averaged; so for a few rounds.
+
+    ``shares`` are those of clean and of toxic texts, which weigh the same in sum.
+    """
+    names = [f"c{i}" for i in range(DIMENSIONS)]
     for epoch in range(EPOCHS):
-        order, rate = rng.permutation(len(toxic)), RATE / (1 + epoch)
-        for batch in np.array_split(order, max(1, len(order) // BATCH)):
-            lengths = np.diff(first)[batch]
-            rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in batch.tolist()]).astype(np.int64)
-            own, begins = words[rows], np.concatenate([[0], np.cumsum(lengths)])
-            top, at = model.responses(own, begins)
-            error = (sigmoid(top @ model.weights + model.bias) - toxic[batch]) * weight[batch]
-            back = (error[:, None] * model.weights).astype(np.float32)
-            model.weights -= rate * (error @ top / len(batch)).astype(np.float32)
-            model.bias -= rate * float(error.mean())
-            for k, f in enumerate(filters):
-                text, column = np.nonzero(at[:, k * FILTERS : (k + 1) * FILTERS] >= 0)
-                place, pull = at[text, k * FILTERS + column], back[text, k * FILTERS + column]
-                for step in range(len(f)):
-                    vector = vectors[own[place + step]].sum(axis=1)
-                    gradient = np.zeros_like(f[step])
-                    np.add.at(gradient.T, column, pull[:, None] * vector)
-                    change = rate * pull[:, None] * f[step][:, column].T / len(batch)
-                    f[step] -= rate * gradient / len(batch)
-                    for slot in range(own.shape[1]):
-                        np.subtract.at(vectors, own[place + step, slot], change)
-    return model
-
 
-def calibrate(model: ToxicityModel, words: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> None:
+        def work(batches: Iterator[pa.RecordBatch], rate: float = RATE / (1 + epoch)):
+            before, rng = packed(model), np.random.default_rng(epoch)
+            after = before.copy()
+            unpack(model, after)
+            for run in runs(batches, "text"):
+                words, first = word_buckets(run.column("text"))
+                toxic = run.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
+                weight = np.where(toxic, 0.5 / shares[1], 0.5 / shares[0])
+                for batch in np.array_split(rng.permutation(len(toxic)), -(-len(toxic) // BATCH)):
+                    rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in batch.tolist()]).astype(np.int64)
+                    begins = np.concatenate([[0], np.cumsum(np.diff(first)[batch])])
+                    descend(model, words[rows], begins, toxic[batch], weight[batch], rate)
+            change = packed(model) - before
+            changed = np.flatnonzero(change.any(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(changed.astype(np.int32)), *(pa.array(c) for c in np.ascontiguousarray(change[changed].T))], names=["place", *names]
+            )
+
+        learned = in_tasks(texts.select("text", "toxic"), work, "place int, " + ", ".join(f"{c} float" for c in names))
+        mean = learned.groupBy("place").agg(*[F.avg(c).alias(c) for c in names]).toArrow()  # no more rows than the model has
+        rows = packed(model)
+        rows[mean["place"].to_numpy()] += np.stack([mean[c].to_numpy() for c in names], axis=1).astype(np.float32)
+        unpack(model, rows)
+
+
+def calibrate(texts: DataFrame, model: ToxicityModel) -> None:
     """For each language, the logit that parts its labels with fewest errors, in the middle of the widest gap."""
-    found = []
-    for i in range(0, len(toxic), BATCH):  # a few texts at a time, as every word has its vector
-        part = first[i : i + BATCH + 1]
-        own = words[part[0] : part[-1]], part - part[0]
-        found.append((model.responses(*own)[0] @ model.weights + model.bias, model.language(*own)))
-    logits, language = (np.concatenate(x) for x in zip(*found, strict=True))
+
+    def work(columns: Iterator[pa.Array]):
+        for column in columns:
+            own = word_buckets(column)
+            yield [model.language(*own).astype(np.int32), model.logits(*own)]
+
+    found = annotate(texts, "struct<language: int, logit: double>", work, keep=["toxic"])
+    place = F.round(F.col("found.logit") * GRID).cast("int")
+    counts = found.groupBy(F.col("found.language").alias("language"), place.alias("place")).agg(
+        F.count_if("row.toxic").alias("toxic"), F.count_if(~F.col("row.toxic")).alias("clean")
+    )
+    counts = counts.toArrow().sort_by([("language", "ascending"), ("place", "ascending")])  # a few thousand steps for each language
+    language, place, toxic, clean = (counts[c].to_numpy() for c in ("language", "place", "toxic", "clean"))
     for k in range(model.languages.shape[1]):
         own = np.flatnonzero(language == k)
-        if not len(own) or toxic[own].all() or not toxic[own].any():
+        if not toxic[own].any() or not clean[own].any():
             continue
-        order = own[np.argsort(logits[own], kind="stable")]
         # Errors if the limit lies before place i: toxic texts below it, clean ones from it on.
-        errors = np.concatenate([[0], np.cumsum(toxic[order])]) + np.concatenate([np.cumsum(~toxic[order][::-1])[::-1], [0]])
-        edges = np.concatenate([[logits[order[0]] - 1], logits[order], [logits[order[-1]] + 1]])
+        errors = np.concatenate([[0], np.cumsum(toxic[own])]) + np.concatenate([np.cumsum(clean[own][::-1])[::-1], [0]])
+        edges = np.concatenate([[place[own[0]] - GRID], place[own], [place[own[-1]] + GRID]]) / GRID
         best = np.flatnonzero(errors == errors.min())
-        place = best[np.argmax(edges[best + 1] - edges[best])]
-        model.shifts[k] = (edges[place] + edges[place + 1]) / 2
+        at = best[np.argmax(edges[best + 1] - edges[best])]
+        model.shifts[k] = (edges[at] + edges[at + 1]) / 2
 
 
 def train(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", toxic: str = "toxic",
 ) -> ToxicityModel | None:
-    """Fit on up to ``MAX_PER_LABEL`` labelled texts of each kind; None if a kind has no text.
+    """Fit on every labelled text, whole; None if there are no toxic or no clean ones.
 
     Rows without a label or a text are left out. Languages only part the
-    sample for the thresholds; the model guesses them from the words.
+    texts for the thresholds; the model guesses them from the words.
     """
     marked = labels.where(F.col(toxic).isNotNull()).select(F.col(doc_id).alias("_id"), (F.col(toxic) > 0).alias("toxic"))
-    able = docs.where(F.length(text) <= MAX_CHARACTERS).select(F.col(doc_id).alias("_id"), F.length(text).alias("size"))
-    able = able.join(marked, "_id")
-    picked = able.where("toxic").orderBy(F.xxhash64("_id")).limit(MAX_PER_LABEL).union(
-        able.where("not toxic").orderBy(F.xxhash64("_id")).limit(MAX_PER_LABEL)
-    )
-    sample = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).join(
-        F.broadcast(picked.select("_id", "toxic")), "_id"  # 2 x MAX_PER_LABEL small rows at most
-    )
-    sample = sample.toArrow().sort_by("_id")
-    y = sample["toxic"].to_numpy()
-    if y.all() or not y.any():
-        return None
-    parts = [word_buckets(run.column("text")) for run in runs(sample.to_batches(), "text")]
-    words = np.concatenate([w for w, _ in parts])
-    first = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(f) for _, f in parts]))])
-    held = np.arange(len(y)) % CALIBRATION == 0
-
-    def part(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lengths = np.diff(first)
-        return words[np.repeat(chosen, lengths)], np.concatenate([[0], np.cumsum(lengths[chosen])]), y[chosen]
-
-    model = train_network(*part(~held))
-    known = np.array([n or "" for n in sample["lang"].to_pylist()])
-    names = sorted(set(known))
-    model.languages = np.stack([log_odds(words[:, :1], first, known == n) for n in names], axis=1)
-    model.shifts = np.zeros(len(names))
-    calibrate(model, words, first, y)
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(doc_id).alias("_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    small = marked.count() <= BROADCAST_LABELS
+    # Every round reads the texts: where they are, or else from one table that has their labels.
+    texts = texts.join(F.broadcast(marked), "_id") if small else saved(texts.join(marked, "_id"), "labelled-texts")
+    counts = count_words(texts)
+    model = None
+    if "toxic" in counts and counts["toxic"][-1] and counts["clean"][-1]:
+        model = first_model(counts)
+        number = np.array([counts["clean"][-1], counts["toxic"][-1]], float)
+        train_network(texts, model, tuple(number / number.sum()))
+        calibrate(texts, model)
+    if not small:
+        discard(texts)
     return model
 
 

@@ -313,3 +313,15 @@ def test_toxicity_of_held_out_texts(spark, empty):
     odd = spark.createDataFrame([(None,), ("",)], "text string")
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
     assert toxicity.train(empty, table) is None
+
+
+def test_toxicity_is_learned_from_long_texts_too(spark):
+    rng = random.Random(3)
+    clean = [f"{a}{b}" for a in ("ran", "sol", "mit", "gar") for b in ("do", "ka", "le", "nu", "pi")]
+    text = lambda n, toxic: " ".join([*rng.choices(clean, k=n), *["vilesta"] * toxic, *rng.choices(clean, k=n)])  # a made-up insult
+    rows = [(i, text(3_500 if i % 3 == 0 else 20, i % 3 == 0), "xx", int(i % 3 == 0)) for i in range(90)]
+    rows += [(i, text(3_500, False), "xx", 0) for i in range(90, 120)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, lang string, toxic int")
+    model = toxicity.train(table.drop("toxic"), table.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(text(20, toxic), toxic) for toxic in (True, False) * 10], "text string, toxic boolean")
+    assert all((r.score >= 0.5) == r.row.toxic for r in toxicity.score(asked, model).collect())
