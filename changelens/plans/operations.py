@@ -106,7 +106,8 @@ def without_deleted_rows(records: DataFrame) -> DataFrame:
         F.struct("partition", "offset").alias("_last"),
     )
     same_row = (F.col("topic") == F.col("_topic")) & F.col("key").eqNullSafe(F.col("_key"))
-    kept = records.join(gone, same_row, "left").where(
+    # Hashing the few small rows of deletions spares a sort of the log with all its texts.
+    kept = records.join(gone.hint("shuffle_hash"), same_row, "left").where(
         F.col("_last").isNull() | (F.struct("partition", "offset") == F.col("_last"))
     )
     return kept.select(*records.columns)

@@ -11,6 +11,7 @@ from plain_log import current, log
 from pyspark.sql import functions as F
 
 from changelens.plans import operations, periods, profiles, records, reports
+from changelens.schemas import RECORD_SCHEMA
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -142,3 +143,9 @@ def test_profile_functions_at_paths(spark):
     got = run(["newProfile.site", ""], ["officers", "process"])
     assert got["4"]["newProfile"]["site"]["registrationOfficers"] == {"Operator": "o1", "Supervisor": "o2"}
     assert got["4"]["newProfile"]["site"]["location"] == ["Z", "1"] and got["0"]["processName"] == "New"
+
+
+def test_erasure_does_not_sort_the_log(spark):
+    log = spark.createDataFrame([("rpt.a.b", 0, 1, None, "k", None)], RECORD_SCHEMA)
+    plan = operations.without_deleted_rows(log)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
