@@ -28,6 +28,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelens.session import fresh_folder
+from changelens.sources.sinks import write_table
+
 # Object members whose value is JSON null, in the compact text form written by to_json.
 _NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
 _NULL_MEMBER_FIRST = r'\{"(?:[^"\\]|\\.)*":null(,|(?=\}))'
@@ -58,9 +61,12 @@ def fingerprint_events(rows: DataFrame, row_id: Sequence[str], order: Sequence[s
 
     Rows without a new profile do nothing.
     """
-    held = rows.where(F.col(new_fp).isNotNull())
-    event = lambda fp, sub, d: held.select(*row_id, *order, F.col(fp).alias("_fp"), F.lit(sub).alias("_sub"), F.lit(d).alias("_d"))
-    return event(old_fp, 0, -1).where("_fp is not null").unionByName(event(new_fp, 1, 1))
+    # Behind a one-element generator, so that each fingerprint is worked out once.
+    both = F.struct(F.col(old_fp).alias("old"), F.col(new_fp).alias("new"))
+    held = rows.select(*row_id, *order, F.explode(F.array(both)).alias("_both")).where("_both.new is not null")
+    event = lambda fp, sub, d: F.struct(F.col(f"_both.{fp}").alias("_fp"), F.lit(sub).alias("_sub"), F.lit(d).alias("_d"))
+    events = held.select(*row_id, *order, F.explode(F.array(event("old", 0, -1), event("new", 1, 1))).alias("_event"))
+    return events.select(*row_id, *order, "_event.*").where("_fp is not null")
 
 
 def superseded_rows(events: DataFrame, row_id: Sequence[str], order: Sequence[str], slices: int = 1024) -> DataFrame:
@@ -130,6 +136,12 @@ def surviving_rows(
     new_fp: str,
     slices: int = 1024,
 ) -> DataFrame:
-    """Rows of ``rows`` that survive supersession (same columns); see :func:`superseded_rows`."""
-    removed = superseded_rows(fingerprint_events(rows, row_id, order, old_fp, new_fp), row_id, order, slices)
+    """Rows of ``rows`` that survive supersession (same columns); see :func:`superseded_rows`.
+
+    The events are written to the shared work folder, as several steps read them.
+    """
+    spark = rows.sparkSession
+    path = fresh_folder(spark, "fingerprint-events")
+    write_table(fingerprint_events(rows, row_id, order, old_fp, new_fp), path)
+    removed = superseded_rows(spark.read.parquet(path), row_id, order, slices)
     return rows.join(removed, list(row_id), "left_anti")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from changelens.operators.supersession import canonical_json, profile_fingerprint, surviving_rows
+from changelens.operators.supersession import canonical_json, fingerprint_events, profile_fingerprint, surviving_rows
 
 
 def sequential(rows):
@@ -67,3 +67,10 @@ def test_canonical_json_ignores_order_and_null_members(spark):
     assert len({fps[0], fps[2], fps[3]}) == 3
     text = df.select(canonical_json(F.col("t"))).first()[0]
     assert text == '{"a":{"y":[null,2]},"b":1}'
+
+
+def test_events_read_their_rows_once(spark):
+    rows = spark.createDataFrame([(1, "a", "b"), (2, None, "a"), (3, "b", None)], "id int, old string, new string")
+    events = fingerprint_events(rows, ["id"], ["id"], "old", "new")
+    assert "Union" not in events._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r._fp, r._sub, r._d) for r in events.collect()) == [("a", 0, -1), ("a", 1, 1), ("b", 1, 1)]
