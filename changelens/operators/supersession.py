@@ -32,8 +32,9 @@ from changelens.session import fresh_folder
 from changelens.sources.sinks import write_table
 
 # Object members whose value is JSON null, in the compact text form written by to_json.
-_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
-_NULL_MEMBER_FIRST = r'\{"(?:[^"\\]|\\.)*":null(,|(?=\}))'
+# A string ends in one place only, so the possessive quantifiers never go back into it.
+_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]++|\\.)*+":null(?=[,}])'
+_NULL_MEMBER_FIRST = r'\{"(?:[^"\\]++|\\.)*+":null(,|(?=\}))'
 
 
 def canonical_json(text: Column) -> Column:

@@ -14,6 +14,7 @@ from changelens.plans import ingest as I
 from changelens.schemas import TABLES
 from changelens.session import use_utc
 from changelens.sources.changelog import decode, include_tables, read_table
+from changelens.sources.sinks import worked_out_once
 
 POSITION = ("topic", "partition", "offset")
 
@@ -73,10 +74,16 @@ def capture_delays(records: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ registration stages
 
 
-def stage_visits(records: DataFrame) -> DataFrame:
-    """Each stay of a registration in one stage: ``id, stage, at, left_at`` (null while it lasts)."""
+def registration_steps(records: DataFrame) -> DataFrame:
+    """Decoded changes of registrations with what tells their stage."""
     table = _with_columns("regprc.registration", "id", "latest_trn_dtimes", "latest_trn_type_code")
     dec = decode(include_tables(records, [table.name]), table).where("valid")
+    return dec.select("topic", "key", "offset", "is_tombstone", "op", "valid", "after")
+
+
+def stage_visits(records: DataFrame) -> DataFrame:
+    """Each stay of a registration in one stage: ``id, stage, at, left_at`` (null while it lasts)."""
+    dec = registration_steps(records)
     steps = dec.select(
         F.col("after.id").alias("id"),
         F.timestamp_micros("after.latest_trn_dtimes").alias("at"),
@@ -89,7 +96,11 @@ def stage_visits(records: DataFrame) -> DataFrame:
 
 
 def stage_times(records: DataFrame) -> DataFrame:
-    """Per stage: finished and waiting visits, and how long the finished ones took."""
+    """Per stage: finished and waiting visits, and how long the finished ones took.
+
+    The changes are decoded into the shared work folder, as several steps read them.
+    """
+    records = worked_out_once(registration_steps(records), "registration-steps")
     visits = stage_visits(records).withColumn("_took", F.unix_micros("left_at") - F.unix_micros("at"))
     current = I.pipeline_registration(records, ["id"]).select("id", F.lit(True).alias("_current")).distinct()
     counts = visits.join(current, "id", "left").groupBy("stage").agg(

@@ -75,12 +75,6 @@ def broken_rules(records: DataFrame) -> DataFrame:
     """
     row = _row_text("upd_dtimes", "cr_dtimes", "log_dtimes", "action_dtimes", "profile")
     rows = decode(records, row_type=row).where(F.col("valid") & F.col("after").isNotNull())
-    # Inside brackets the parser reads the text to its end.
-    wrapped = [F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))) for text in (
-        F.col("after.profile"), F.regexp_replace("after.profile", r"\}\s*\z", ""))]
-    document = F.coalesce(*wrapped)
-    is_object = F.schema_of_variant(F.try_variant_get(document, "$[0]", "variant")).startswith("OBJECT")
-    is_object = is_object & F.try_variant_get(document, "$[1]", "variant").isNull()
     topic = F.col("topic")
     times = F.when(topic.endswith("app_audit_log"), F.coalesce("after.log_dtimes", "after.action_dtimes")).otherwise(
         F.coalesce("after.upd_dtimes", "after.cr_dtimes")
@@ -93,11 +87,22 @@ def broken_rules(records: DataFrame) -> DataFrame:
         for rule in single
     }
     has_profile = topic.endswith("anonymous_profile") & F.col("after.profile").isNotNull()
-    checked = rows.select(
+    # Inside brackets the parser reads the text to its end.
+    wrapped = [F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))) for text in (
+        F.col("after.profile"), F.regexp_replace("after.profile", r"\}\s*\z", ""))]
+    # Parsed once, behind a one-element generator as in :func:`decode`.
+    parsed = rows.select(
         "topic", "partition", "offset",
         times.isNull().alias("_timeless"),
-        (has_profile & ~F.coalesce(is_object, false)).alias("_unreadable"),
-        F.when(has_profile & is_object, document).alias("_doc"),
+        has_profile.alias("_has_profile"),
+        F.explode(F.array(F.when(has_profile, F.coalesce(*wrapped)))).alias("_parsed"),
+    )
+    is_object = F.schema_of_variant(F.try_variant_get("_parsed", "$[0]", "variant")).startswith("OBJECT")
+    is_object = F.coalesce(is_object & F.try_variant_get("_parsed", "$[1]", "variant").isNull(), false)
+    checked = parsed.select(
+        "topic", "partition", "offset", "_timeless",
+        (F.col("_has_profile") & ~is_object).alias("_unreadable"),
+        F.when(is_object, F.col("_parsed")).alias("_doc"),
     )
     broken = F.array_compact(F.array(*[F.when(fault, F.lit(rule)) for rule, fault in faults.items()]))
     return checked.select("topic", "partition", "offset", F.explode(broken).alias("rule")).distinct()
