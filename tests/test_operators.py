@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from changelens.operators import aggregates as A
 from changelens.operators.lookups import lookup, lookup_array, lookup_as_of, validity_intervals
 from changelens.operators.state import apply_changes, current_changes
-from changelens.sources.changelog import decode
+from changelens.session import SCAN_TASKS_CONF
+from changelens.sources.changelog import decode, read_table
 
 ENV = '{{"payload":{{"op":"{op}","source":{{"ts_ms":1,"schema":"s","table":"t","lsn":{o}}},"after":{after}}}}}'
 
@@ -163,3 +164,20 @@ def test_bulk_lines_and_conform_schema(spark):
                            T.StructField("new", T.LongType())])
     out = conform_schema(df, target, pinned=["n"])
     assert out.columns == ["n", "s", "new", "e"] and out.first() == (1, "x", None, "extra")
+
+
+def test_stored_logs_are_read_in_several_tasks_per_core(spark, tmp_path):
+    cores, opening = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
+    spark.range(cores * 400).repartition(cores * 4).write.parquet(str(tmp_path / "log.parquet"))
+    before = spark.conf.get(SCAN_TASKS_CONF, None)
+    spark.conf.set(opening, "0")
+    try:
+        spark.conf.unset(SCAN_TASKS_CONF)
+        assert read_table(spark, str(tmp_path), "log").rdd.getNumPartitions() > 2 * cores
+        spark.conf.set(SCAN_TASKS_CONF, "1")
+        assert read_table(spark, str(tmp_path), "log").rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(opening)
+        spark.conf.unset(SCAN_TASKS_CONF)
+        if before:
+            spark.conf.set(SCAN_TASKS_CONF, before)
