@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from changelens.operators import aggregates as A
 from changelens.operators.lookups import lookup, lookup_array, lookup_as_of, validity_intervals
+from changelens.operators import state
 from changelens.operators.state import apply_changes, current_changes
-from changelens.session import SCAN_TASKS_CONF
+from changelens.session import SCAN_TASKS_CONF, SHUFFLE_TASKS_CONF
 from changelens.sources.changelog import decode, read_table
 
 ENV = '{{"payload":{{"op":"{op}","source":{{"ts_ms":1,"schema":"s","table":"t","lsn":{o}}},"after":{after}}}}}'
@@ -166,6 +167,23 @@ def test_bulk_lines_and_conform_schema(spark):
     assert out.columns == ["n", "s", "new", "e"] and out.first() == (1, "x", None, "extra")
 
 
+def test_more_stored_rows_mean_more_tasks_not_larger_ones(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(state, "STORED_ROWS_PER_TASK", 50)
+    rows = spark.range(2000).selectExpr("id % 1000 AS key", "id AS copy", "id AS offset", "'row ' || id AS text")
+    rows.write.parquet(str(tmp_path / "rows"))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "1k")
+    try:
+        latest = state.latest_stored_rows(spark.read.parquet(str(tmp_path / "rows")), ["key"], "copy")
+        found = latest.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for conf in [*sizes, SHUFFLE_TASKS_CONF]:
+            spark.conf.unset(conf)
+    assert sorted(r.text for r in found) == sorted(f"row {i}" for i in range(1000, 2000))
+    assert max(Counter(r.task for r in found).values()) < 100
+
+
 def test_stored_logs_are_read_in_several_tasks_per_core(spark, tmp_path):
     cores, opening = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
     spark.range(cores * 400).repartition(cores * 4).write.parquet(str(tmp_path / "log.parquet"))
