@@ -9,11 +9,14 @@ import zlib
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from changelens.llm import (
     decontamination, elias_fano, exact_dedup, language_id, line_dedup, packing, secrets, simhash, substring_dedup, token_file, tokens, toxicity,
 )
+from changelens.llm.texts import BATCH_BYTES, in_tasks
 from changelens.session import fresh_folder
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,6 +60,20 @@ def words_of(text):
     return re.findall("[^\x20\x09-\x0d]+", text or "")
 
 
+def test_tasks_get_batches_of_bounded_size(spark):
+    """Long rows come in more batches, not in larger ones."""
+    size = 100_000
+    rows = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("x"), size).alias("text"))
+
+    def measure(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "bytes"])
+
+    found = in_tasks(rows, measure, "n bigint, bytes bigint").collect()
+    assert sum(r.n for r in found) == 300
+    assert max(r.bytes for r in found) <= BATCH_BYTES + 2 * size
+
+
 def test_secrets_are_found_once_per_blob_and_rule(spark, tmp_path):
     # Made-up credentials.
     rows = [("a", "é token = 'abcdefghijkl' x"), ("b", "é token = 'abcdefghijkl' x"), ("c", None), (None, "AKIA" + "Z" * 14 + " 0123456789abcdef"), ("d", "token: secret: abcdefghijklmnop")]
