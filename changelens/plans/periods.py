@@ -80,6 +80,8 @@ def ranked_by_period(
     day, also where the range starts later. Rows without a time count nowhere.
     """
     inside = rows.where(in_range("at", start, end)).select("report", A.period_of("at", period).alias("period_start"), "values")
+    # Joins on the period leave out nulls. Left out here too, all steps share one pass over the rows.
+    inside = inside.where(F.col("period_start").isNotNull())
     size = F.create_map(*[F.lit(x) for pair in TOP.items() for x in pair])[F.col("report")]
     ranked = A.terms_per_group(inside, ["period_start", "report"], "values", size)
     return ranked.select("period_start", "report", A.VALUE, A.IS_OTHER, A.COUNT)

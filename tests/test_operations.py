@@ -97,6 +97,15 @@ def test_one_period_gives_the_plain_reports(spark, small_dir):
     assert got == {j.__name__: {tuple(r)[:3] for r in j(spark, small_dir).collect()} for j in jobs}
 
 
+def test_all_steps_of_the_ranking_share_one_pass_over_the_rows(spark):
+    at = F.timestamp_seconds(F.col("id") * 86_400)
+    rows = spark.range(100).select(F.lit("report_top_partners").alias("report"), at.alias("at"), F.array((F.col("id") % 9).cast("string")).alias("values"))
+    ranked = periods.ranked_by_period(rows)
+    assert sum(r["count"] for r in ranked.collect()) == 100
+    plan = ranked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Range (") == 1
+
+
 def test_periods_are_ranked_apart_and_ranges_include_their_ends(spark):
     t = lambda month, day, hour=0: dt.datetime(2026, month, day, hour)
     rows = [("report_enrolment_status", at, [v]) for at, v in [
