@@ -184,6 +184,18 @@ def test_more_stored_rows_mean_more_tasks_not_larger_ones(spark, monkeypatch, tm
     assert max(Counter(r.task for r in found).values()) < 100
 
 
+def test_rows_of_one_copy_are_not_compared(spark):
+    rows = [("a", 1, 5, "x"), ("b", 1, 3, None), ("b c", 1, 9, "x"), (None, 1, 4, "no key"), ("d", 1, None, "no offset")]
+    stored = spark.createDataFrame(rows, "key string, copy int, offset int, text string")
+    latest = state.latest_stored_rows(stored, ["key"], "copy")
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert sorted(latest.collect()) == sorted(state.latest_stored_rows(stored, ["key"], "copy", rows=len(rows)).collect())
+    assert latest.count() == 3 and state.latest_stored_rows(stored.limit(0), ["key"], "copy").count() == 0
+    again = stored.union(spark.createDataFrame([("a", 2, 4, "late"), ("b", 2, 7, "new")], stored.schema))
+    assert sorted(r.text for r in state.latest_stored_rows(again, ["key"], "copy").collect()) == ["new", "x", "x"]
+
+
 def test_stored_logs_are_read_in_several_tasks_per_core(spark, tmp_path):
     cores, opening = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
     spark.range(cores * 400).repartition(cores * 4).write.parquet(str(tmp_path / "log.parquet"))
