@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from changelens.operators.union import union_pattern
 from changelens.plans import profiles
+from changelens.schemas import RECORD_SCHEMA
 from changelens.streaming import jobs
 
 
@@ -85,6 +86,25 @@ def test_changes_to_folders_keeps_every_record_over_batches(spark, small_dir):
     assert want.count() > 0
 
 
+def test_repeated_deliveries_are_compared_after_decoding(spark):
+    """Made-up records: a change delivered three times, a deletion, its tombstone, and text that is no envelope."""
+    change = '{"payload": {"op": "%s", "source": {"schema": "s", "table": "t"}, "before": {"id": 1}, "after": {"id": 2}}}'
+    values = [(1, change % "c")] * 3 + [(2, change % "d"), (3, None), (4, "no envelope"), (4, "no envelope")]
+    log = spark.createDataFrame([("rpt.s.t", 0, o, None, "k", v) for o, v in values], RECORD_SCHEMA)
+    once = jobs.decoded_once(log.repartition(3))
+    assert sorted((r.target, r.offset, r.op, r.row_json) for r in once.collect()) == [
+        ("s.t", 1, "c", '{"id":2}'), ("s.t", 2, "d", '{"id":1}')]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert "first(row_json" in plan and "first(value" not in plan
+
+
+def test_first_batch_looks_for_no_stored_changes(spark, small_dir, monkeypatch, tmp_path):
+    appended, looked = jobs.appended_changes, []
+    monkeypatch.setattr(jobs, "appended_changes", lambda *a: looked.append(a) or appended(*a))
+    jobs.start_changes_to_folders(jobs.read_stream(spark, small_dir, "change_records"), str(tmp_path), trigger=None)
+    assert not looked and appended(spark, str(tmp_path)).count() > 0
+
+
 def test_stream_with_an_interval_runs_until_stopped(spark, small_dir):
     out = tempfile.mkdtemp(prefix="stream-")
     query = jobs.stream_changes_to_folders(spark, small_dir, out, trigger="30 seconds")
