@@ -210,8 +210,9 @@ def similar_groups(
     ids = F.broadcast(ids) if size <= BROADCAST_BYTES else ids
     wanted = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     members = annotate(wanted, "struct<id1: bigint, id2: bigint, hashes: array<bigint>>", hashed, keep=[])
-    members = members.select("found.*").join(groups, ["id1", "id2"]).groupBy("root", "node").agg(F.any_value("hashes").alias("hashes"))
-    links = similar_links(saved(members, "candidate-shingles"), percent)
+    # Grouped by the columns of the join, so that the sets stay where it has put them.
+    members = members.select("found.*").join(groups, ["id1", "id2"]).groupBy("id1", "id2", "root", "node").agg(F.any_value("hashes").alias("hashes"))
+    links = similar_links(saved(members.drop("id1", "id2"), "candidate-shingles"), percent)
     linked = saved(sets.join(connected_components(links), "node"), "linked-sets")
     components = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     linked = saved(linked.join(components, "root").select("id1", "id2", "component_id"), "set-components")

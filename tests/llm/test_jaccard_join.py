@@ -81,6 +81,27 @@ def test_similar_sets_share_a_key():
             assert np.intersect1d(jaccard_join.join_keys(x, percent), jaccard_join.join_keys(y, percent)).size or not gone
 
 
+def test_candidate_sets_are_shuffled_once(spark, monkeypatch):
+    plans, saved, broadcasts = {}, jaccard_join.saved, "spark.sql.autoBroadcastJoinThreshold"
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return saved(df, name)
+
+    monkeypatch.setattr(jaccard_join, "saved", noted)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[1:])), (2, " ".join(words[1:])), (3, "other words")]
+    spark.conf.set(broadcasts, "-1")
+    try:
+        found = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90).collect()
+    finally:
+        spark.conf.unset(broadcasts)
+    assert sorted(map(tuple, found)) == [(1, 58, 1), (2, 57, 1), (2, 57, 1), (3, 1, 3)]
+    # Both sides of the join, and the ids that choose the texts.
+    assert plans["candidate-shingles"].count("Exchange hashpartitioning(id1") == 2
+    assert "Exchange hashpartitioning(root" not in plans["candidate-shingles"]
+
+
 def test_odd_tables(spark):
     rows = [(None, "a b c d"), (None, "a b c d"), (4, "x y z"), (4, "p q r s"), (9, "x  Y\nz"), (3, None)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
